@@ -119,3 +119,54 @@ def meter_micro_batches(spark: SparkSession, root: str) -> DataFrame:
     path = job_folder(spark, "micro-batch-log") + "/log"
     log.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def _train(spark: SparkSession, root: str, train: DataFrame, test: DataFrame, job: str) -> DataFrame:
+    from sluice.operators import mlp_training
+    from sluice.schema import FEATURES, LABEL
+
+    fitted = scaling.fit_scaler(train)
+    stats = scaling.scaler_stats(fitted)
+    history, net = mlp_training.train_network(train, test, FEATURES, LABEL, stats)
+    folder = job_folder(spark, job)
+    mlp_training.layers_table(spark, net, "mlp_trained").write.mode("overwrite").parquet(f"{folder}/layers")
+    scaling.write_scaler_files(scaling.scaler_lines(fitted), f"{folder}/scaler")
+    return spark.createDataFrame(history, mlp_training.HISTORY_SCHEMA)
+
+
+def train_mlp(spark: SparkSession, root: str) -> DataFrame:
+    """Train the 16-128-64-32-1 network data-parallel on the keyed training
+    side, scaled by the fitted scaler; per-epoch losses and test accuracy.
+    Trained weights (layer layout) and the scaler are written out."""
+    from sluice.plans.readings import keyed_train_test
+
+    train, test = keyed_train_test(spark, root)
+    return _train(spark, root, train, test, "trained-network")
+
+
+def train_evaluate_mlp(spark: SparkSession, root: str) -> DataFrame:
+    """Stratified 80/20 split of eligible readings, scaler fitted on the
+    training rows, network trained and evaluated per epoch; weights and
+    scaler exported."""
+    from sluice.operators import splits
+    from sluice.plans.readings import eligible, readings
+    from sluice.schema import LABEL
+
+    rows = eligible(readings(spark, root))
+    sided = splits.stratified_split(rows, LABEL, "reading_id")
+    train = sided.where(F.col("side") == splits.TRAIN).drop("side")
+    test = sided.where(F.col("side") == splits.TEST).drop("side")
+    return _train(spark, root, train, test, "train-evaluate-network")
+
+
+def detection_summary(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages network mlp_b routes to each sink, and how many of
+    them are labelled attacks, normals or unlabelled."""
+    scored = add_sink(score_messages_with(spark, root, "mlp_b"))
+    lab = F.col("label")
+    return scored.groupBy("sink").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(lab == 1.0).alias("attacks"),
+        F.count_if(lab == 0.0).alias("normals"),
+        F.count_if(~F.coalesce(lab.isin(0.0, 1.0), F.lit(False))).alias("unlabelled"),
+    )

@@ -19,6 +19,119 @@ from sluice.sources.tables import read_table
 
 THRESHOLDS = [k / 20 for k in range(1, 20)]
 
+# Reference SQL (DuckDB, tables as views).  ``o`` parses the routed outputs:
+# a field written as the string "NaN" reads as NaN, a missing one as null.
+PARSED_OUTPUTS_SQL = """
+WITH o AS (
+  SELECT run_id, topic, "partition", "offset", timestamp,
+         TRY_CAST(json_extract_string(value, '$.label') AS DOUBLE) AS label,
+         TRY_CAST(json_extract_string(value, '$.prediction') AS DOUBLE) AS prediction,
+         TRY_CAST(json_extract_string(value, '$.Treat_ScenarioID') AS DOUBLE) AS scenario,
+         json_extract(value, '$.probability') IS NOT NULL AS has_p,
+         TRY_CAST(json_extract_string(value, '$.probability.values[1]') AS DOUBLE) AS p
+  FROM routed_outputs
+)
+"""
+
+CLASS_COUNTS_PER_RUN_SQL = """
+SELECT r.run_id,
+       count(o.run_id) AS total_rows,
+       count(o.run_id) FILTER (WHERE o.topic = 'normal-out') AS normal_rows,
+       count(o.run_id) FILTER (WHERE o.topic = 'anomaly-out') AS anomaly_rows
+FROM (SELECT DISTINCT run_id FROM stream_runs) r LEFT JOIN routed_outputs o ON o.run_id = r.run_id
+GROUP BY r.run_id
+"""
+
+CONFUSION_MATRIX_PER_RUN_SQL = PARSED_OUTPUTS_SQL + """
+SELECT run_id, label, prediction, count(*) AS count FROM o
+WHERE label IS NOT NULL AND NOT isnan(label) AND prediction IS NOT NULL AND NOT isnan(prediction)
+GROUP BY run_id, label, prediction
+ORDER BY run_id, label, prediction
+"""
+
+EVALUATION_METRICS_PER_RUN_SQL = PARSED_OUTPUTS_SQL + """
+, k AS (
+  SELECT run_id, label, prediction FROM o
+  WHERE label IS NOT NULL AND NOT isnan(label) AND prediction IS NOT NULL AND NOT isnan(prediction)
+), lab AS (
+  SELECT run_id, label AS c, count(*) AS n_c, count(*) FILTER (WHERE label = prediction) AS tp_c FROM k GROUP BY ALL
+), pre AS (SELECT run_id, prediction AS c, count(*) AS m_c FROM k GROUP BY ALL),
+cls AS (
+  SELECT lab.run_id, n_c, tp_c,
+         CASE WHEN coalesce(m_c, 0) = 0 THEN 0.0 ELSE tp_c / m_c END AS P,
+         CASE WHEN n_c = 0 THEN 0.0 ELSE tp_c / n_c END AS R
+  FROM lab LEFT JOIN pre ON lab.run_id = pre.run_id AND lab.c = pre.c
+)
+SELECT run_id, sum(n_c) AS rows,
+       sum(tp_c) / sum(n_c) AS accuracy,
+       sum(n_c * P) / sum(n_c) AS weighted_precision,
+       sum(n_c * R) / sum(n_c) AS weighted_recall,
+       sum(n_c * CASE WHEN P + R = 0 THEN 0.0 ELSE 2 * P * R / (P + R) END) / sum(n_c) AS weighted_f1
+FROM cls GROUP BY run_id
+"""
+
+PROBABILITY_ROWS_SQL = PARSED_OUTPUTS_SQL + """
+, q AS (SELECT * FROM o WHERE has_p AND label IN (0.0, 1.0) AND p IS NOT NULL AND NOT isnan(p))
+"""
+
+THRESHOLD_SWEEP_PER_RUN_SQL = PROBABILITY_ROWS_SQL + """
+SELECT run_id, t.k / 20.0 AS threshold,
+       count(*) FILTER (WHERE label = 1.0 AND p >= t.k / 20.0) AS tp,
+       count(*) FILTER (WHERE label = 0.0 AND p >= t.k / 20.0) AS fp,
+       count(*) FILTER (WHERE label = 0.0 AND p < t.k / 20.0) AS tn,
+       count(*) FILTER (WHERE label = 1.0 AND p < t.k / 20.0) AS fn
+FROM q, (SELECT range AS k FROM range(1, 20)) t
+GROUP BY run_id, t.k
+"""
+
+ROC_AUC_PER_RUN_SQL = PROBABILITY_ROWS_SQL + """
+, r AS (
+  SELECT run_id, label,
+         rank() OVER (PARTITION BY run_id ORDER BY p) + (count(*) OVER (PARTITION BY run_id, p) - 1) / 2.0 AS rk
+  FROM q
+), s AS (
+  SELECT run_id, count(*) FILTER (WHERE label = 1.0) AS positives, count(*) FILTER (WHERE label = 0.0) AS negatives,
+         sum(rk) FILTER (WHERE label = 1.0) AS rank_sum
+  FROM r GROUP BY run_id
+)
+SELECT run_id, positives, negatives,
+       (rank_sum - positives * (positives + 1) / 2.0) / (positives * negatives) AS auc
+FROM s WHERE positives > 0 AND negatives > 0
+"""
+
+APPLY_THRESHOLD_SQL = PARSED_OUTPUTS_SQL + """
+SELECT topic, "partition", "offset", p,
+       CASE WHEN p IS NOT NULL AND NOT isnan(p) AND p >= 0.5 THEN 1.0 ELSE 0.0 END AS prediction_at
+FROM o WHERE has_p
+"""
+
+ROUTE_CONSISTENCY_CHECK_SQL = PARSED_OUTPUTS_SQL + """
+SELECT run_id, count(*) AS outputs,
+       count(*) FILTER (WHERE NOT coalesce(prediction IN (0.0, 1.0), false)) AS bad_prediction,
+       count(*) FILTER (WHERE (prediction = 1.0 AND topic = 'normal-out') OR (prediction = 0.0 AND topic = 'anomaly-out')) AS misrouted,
+       count(*) FILTER (WHERE has_p AND p IS NOT NULL AND NOT isnan(p) AND p <> 0.5
+                        AND (p >= 0.5) <> coalesce(prediction = 1.0, false)) AS probability_disagrees
+FROM o GROUP BY run_id
+"""
+
+SCENARIO_DETECTION_RATES_SQL = PARSED_OUTPUTS_SQL + """
+, k AS (
+  SELECT r.model_kind, CASE WHEN isnan(o.scenario) THEN NULL ELSE o.scenario END AS scenario, o.label, o.prediction
+  FROM o JOIN stream_runs r ON o.run_id = r.run_id
+  WHERE o.label IN (0.0, 1.0) AND o.prediction IN (0.0, 1.0)
+), g AS (
+  SELECT model_kind, scenario,
+         count(*) FILTER (WHERE label = 1.0) AS attacks,
+         count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0) AS detected,
+         count(*) FILTER (WHERE label = 0.0) AS normals,
+         count(*) FILTER (WHERE label = 0.0 AND prediction = 1.0) AS false_alarms
+  FROM k GROUP BY model_kind, scenario
+)
+SELECT *, CASE WHEN attacks = 0 THEN NULL ELSE detected / attacks END AS detection_rate,
+       CASE WHEN normals = 0 THEN NULL ELSE false_alarms / normals END AS false_alarm_rate
+FROM g
+"""
+
 
 def outputs(spark: SparkSession, root: str) -> DataFrame:
     """Routed outputs with their values parsed."""

@@ -21,6 +21,82 @@ from sluice.sources.tables import read_table
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
+# Reference SQL (DuckDB, tables as views) stating what some of these jobs return.
+KEYED_RANDOM_SPLIT_SQL = """
+SELECT reading_id,
+       CASE WHEN md5('42:' || CAST(reading_id AS VARCHAR)) < 'cccc' THEN 'train' ELSE 'test' END AS side
+FROM labelled_readings
+"""
+
+SPLIT_COUNTS_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE md5('42:' || CAST(reading_id AS VARCHAR)) < 'cccc') AS train_rows,
+       count(*) FILTER (WHERE md5('42:' || CAST(reading_id AS VARCHAR)) >= 'cccc') AS test_rows
+FROM labelled_readings
+"""
+
+STRATIFIED_SPLIT_SQL = """
+WITH h AS (
+  SELECT reading_id, label, md5('42:' || CAST(reading_id AS VARCHAR)) AS h
+  FROM labelled_readings WHERE label IS NOT NULL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY label ORDER BY h, reading_id) AS rn,
+         count(*) OVER (PARTITION BY label) AS n
+  FROM h
+)
+SELECT reading_id, label, CASE WHEN rn <= floor(0.2 * n + 0.5) THEN 'test' ELSE 'train' END AS side FROM r
+"""
+
+LOAD_SCALER_SQL = """
+WITH t AS (
+  SELECT scaler_id, stat, line_no AS position, trim(text, ' ' || chr(9) || chr(10) || chr(13)) AS t
+  FROM scaler_lines
+), p AS (
+  SELECT scaler_id, position,
+         max(TRY_CAST(t AS DOUBLE)) FILTER (WHERE stat = 'mean') AS mean,
+         max(TRY_CAST(t AS DOUBLE)) FILTER (WHERE stat = 'std') AS std
+  FROM t WHERE t <> '' AND position BETWEEN 1 AND 16
+  GROUP BY scaler_id, position
+), q AS (SELECT * FROM p WHERE mean IS NOT NULL AND std IS NOT NULL)
+SELECT scaler_id, position,
+       ['FEATURE_LIST'][position] AS feature,
+       mean, std,
+       count(*) OVER (PARTITION BY scaler_id) = 16 AS complete
+FROM q
+""".replace("'FEATURE_LIST'", ", ".join("'" + c + "'" for c in FEATURES))
+
+ASSEMBLE_FEATURE_VECTORS_SQL = """
+SELECT reading_id, label, [FEATURE_ITEMS] AS features FROM labelled_readings
+""".replace("FEATURE_ITEMS", ", ".join('coalesce("' + c + '", CAST(\'NaN\' AS DOUBLE))' for c in FEATURES))
+
+CSV_ROUNDTRIP_READINGS_SQL = """
+SELECT reading_id, FIELDS FROM labelled_readings
+""".replace("FIELDS", ", ".join('"' + c + '"' for c in READING_FIELDS))
+
+VALIDATE_LABELLED_READINGS_SQL = """
+WITH d AS (
+  SELECT *, min(reading_id) OVER (PARTITION BY ALL_FIELDS) AS first_id FROM labelled_readings
+)
+SELECT reading_id,
+       len(reasons) = 0 AS valid,
+       reasons
+FROM (
+  SELECT reading_id, list_filter([
+      CASE WHEN label IS NULL THEN 'null_label' END,
+      CASE WHEN label IS NOT NULL AND NOT (label IN (0.0, 1.0)) THEN 'bad_label' END,
+      CASE WHEN ANY_NULL THEN 'missing' END,
+      CASE WHEN ANY_NAN THEN 'nan' END,
+      CASE WHEN ANY_OUT THEN 'out_of_range' END,
+      CASE WHEN reading_id > first_id THEN 'duplicate' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM d
+)
+""".replace("ALL_FIELDS", ", ".join('"' + c + '"' for c in READING_FIELDS)).replace(
+    "ANY_NULL", " OR ".join('"' + c + '" IS NULL' for c in FEATURES)
+).replace("ANY_NAN", " OR ".join('coalesce(isnan("' + c + '"), false)' for c in FEATURES)).replace(
+    "ANY_OUT", " OR ".join('coalesce(NOT isnan("' + c + '") AND ("' + c + '" < 0 OR "' + c + '" > 1000), false)' for c in FEATURES)
+)
+
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_readings")
