@@ -61,15 +61,24 @@ def _number_safe_text(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<p>[:\[,]\s*)-?(?:NaN|Infinity)", "${p}0")
 
 
-def decode_columns(text: Column, fields: list[str] | None = None) -> list[Column]:
-    """Decoded reading fields as a list of columns named after the fields."""
+def decode_columns(text: Column, fields: list[str] | None = None, nan_strings: bool = False) -> list[Column]:
+    """Decoded reading fields as a list of columns named after the fields.
+
+    With ``nan_strings`` the strings "NaN" and "Infinity" read as numbers, as
+    in JSON this library writes itself; input messages are decoded strictly."""
     fields = fields or READING_FIELDS
     parsed = _parsed(text, fields)
+    if nan_strings:
+        return [parsed[c].alias(c) for c in fields]
     return [_field(parsed, text, c).alias(c) for c in fields]
 
 
 def decode_messages(
-    df: DataFrame, value: str = "value", keep: list[str] | None = None, fields: list[str] | None = None
+    df: DataFrame,
+    value: str = "value",
+    keep: list[str] | None = None,
+    fields: list[str] | None = None,
+    nan_strings: bool = False,
 ) -> DataFrame:
     """Decode the JSON payload of every message into one double column per field.
 
@@ -79,7 +88,7 @@ def decode_messages(
     fields = fields or READING_FIELDS
     keep = keep if keep is not None else [c for c in df.columns if c != value]
     text = payload_text(value)
-    return df.select(*[F.col(c) for c in keep], *decode_columns(text, fields))
+    return df.select(*[F.col(c) for c in keep], *decode_columns(text, fields, nan_strings))
 
 
 def status_column(text: Column, fields: list[str] | None = None) -> Column:
