@@ -104,7 +104,7 @@ def scaler_lines(scaler: DataFrame) -> DataFrame:
     return mean.unionByName(std)
 
 
-def write_scaler_files(lines: DataFrame, path: str) -> None:
+def write_scaler_files(lines: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write ``path/mean`` and ``path/std``: text files of one number per line
     in feature order.  A scaler has a fixed, small number of lines, so each
     file is written by one task."""
@@ -114,7 +114,7 @@ def write_scaler_files(lines: DataFrame, path: str) -> None:
             .repartition(1)
             .sortWithinPartitions("line_no")
             .select("text")
-            .write.mode("overwrite")
+            .write.mode("overwrite" if overwrite else "errorifexists")
             .text(f"{path}/{stat}")
         )
 

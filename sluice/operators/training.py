@@ -103,26 +103,33 @@ def predict(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
     return scored.select(*keep, attack_probability().alias("probability"), F.col("prediction"))
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing any model at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Save a fitted pipeline.  With ``overwrite`` a model already at ``path``
+    is replaced; callers pass it only for folders their own job created."""
+    writer = model.write()
+    if overwrite:
+        writer = writer.overwrite()
+    writer.save(path)
 
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def train_and_evaluate(df: DataFrame, kind: str, model_path: str, evaluation_path: str, seed: int = 42) -> DataFrame:
+def train_and_evaluate(
+    df: DataFrame, kind: str, model_path: str, evaluation_path: str, seed: int = 42, overwrite: bool = False
+) -> DataFrame:
     """Seeded 80/20 random split, fit on 80%, evaluate on 20%, save the model,
-    the evaluation row and the holdout confusion counts (all overwriting).
-    Returns the evaluation row."""
+    the evaluation row and the holdout confusion counts (replacing earlier
+    ones only with ``overwrite``).  Returns the evaluation row."""
+    mode = "overwrite" if overwrite else "errorifexists"
     data = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = data.randomSplit([0.8, 0.2], seed=seed)
         model = fit(train, kind)
         scored = model.transform(test).select(F.col(LABEL).alias("label"), "prediction").persist(StorageLevel.MEMORY_AND_DISK)
         confusion = scored.groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("count"))
-        confusion.orderBy("label", "prediction").write.mode("overwrite").parquet(f"{evaluation_path}/confusion")
+        confusion.orderBy("label", "prediction").write.mode(mode).parquet(f"{evaluation_path}/confusion")
         counts = [train.count(), scored.count()]
         metrics = holdout_metrics(scored)
         row = metrics.select(
@@ -134,8 +141,8 @@ def train_and_evaluate(df: DataFrame, kind: str, model_path: str, evaluation_pat
             "weighted_recall",
             "weighted_f1",
         )
-        row.write.mode("overwrite").parquet(f"{evaluation_path}/metrics")
-        save_model(model, model_path)
+        row.write.mode(mode).parquet(f"{evaluation_path}/metrics")
+        save_model(model, model_path, overwrite)
         scored.unpersist()
         return df.sparkSession.read.parquet(f"{evaluation_path}/metrics")
     finally:

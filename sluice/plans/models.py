@@ -42,7 +42,8 @@ def save_load_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     model = training.fit(train, training.RANDOM_FOREST)
     path = job_folder(spark, "forest-model") + "/model"
     training.save_model(model, path)
-    training.save_model(model, path)
+    # saving again replaces the model this job just wrote
+    training.save_model(model, path, overwrite=True)
     loaded = training.load_model(path)
     before = model.transform(test).select("reading_id", F.col("prediction").alias("prediction_before"))
     after = loaded.transform(test).select("reading_id", F.col("prediction").alias("prediction_after"))
@@ -51,7 +52,9 @@ def save_load_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 def _train_evaluate(spark: SparkSession, root: str, kind: str) -> DataFrame:
     folder = job_folder(spark, f"train-evaluate-{kind}")
-    return training.train_and_evaluate(eligible(readings(spark, root)), kind, f"{folder}/model", f"{folder}/evaluation")
+    return training.train_and_evaluate(
+        eligible(readings(spark, root)), kind, f"{folder}/model", f"{folder}/evaluation", overwrite=True
+    )
 
 
 def train_evaluate_logistic(spark: SparkSession, root: str) -> DataFrame:

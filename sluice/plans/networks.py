@@ -129,7 +129,7 @@ def _train(spark: SparkSession, root: str, train: DataFrame, test: DataFrame, jo
     stats = scaling.scaler_stats(fitted)
     history, net = mlp_training.train_network(train, test, FEATURES, LABEL, stats)
     folder = job_folder(spark, job)
-    mlp_training.layers_table(spark, net, "mlp_trained").write.mode("overwrite").parquet(f"{folder}/layers")
+    mlp_training.layers_table(spark, net, "mlp_trained").write.parquet(f"{folder}/layers")
     scaling.write_scaler_files(scaling.scaler_lines(fitted), f"{folder}/scaler")
     return spark.createDataFrame(history, mlp_training.HISTORY_SCHEMA)
 

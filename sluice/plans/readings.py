@@ -182,8 +182,8 @@ def validate_labelled_readings(spark: SparkSession, root: str) -> DataFrame:
     rows, with reasons, to a quarantine table.  Returns every row's verdict."""
     checked = validation.validate_readings(readings(spark, root))
     path = job_folder(spark, "validated-readings")
-    checked.where("valid").drop("reasons", "valid").write.mode("overwrite").parquet(f"{path}/clean")
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{path}/quarantine")
+    checked.where("valid").drop("reasons", "valid").write.parquet(f"{path}/clean")
+    checked.where(~F.col("valid")).write.parquet(f"{path}/quarantine")
     clean = spark.read.parquet(f"{path}/clean").select("reading_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
     bad = spark.read.parquet(f"{path}/quarantine").select("reading_id", "valid", "reasons")
     return clean.unionByName(bad)

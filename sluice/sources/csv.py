@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, overwrite: bool = False) -> None:
     """Write a headed CSV: null as an empty cell, NaN as ``NaN``."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").option("nanValue", "NaN").csv(path)
+    df.write.mode("overwrite" if overwrite else "errorifexists").option("header", True).option("nullValue", "").option("nanValue", "NaN").csv(path)
 
 
 def read_csv_fixed(spark: SparkSession, path: str, schema: T.StructType, enforce_header: bool = True) -> DataFrame:

@@ -77,3 +77,18 @@ def test_gradient_check():
             flat[i] = old
             num = (lp - lm) / 2e-6
             assert abs(num - g[k].reshape(-1)[i]) <= 1e-5 * max(1.0, abs(num))
+
+
+def test_any_backend_loader_matches_the_pandas_udf(spark, data_dir):
+    net = mlp.network_from_layers(_layers(spark, data_dir), "mlp_b")
+    rng = np.random.default_rng(2)
+    rows = [tuple(float(v) for v in r) for r in rng.normal(size=(200, 16))]
+    df = spark.createDataFrame(rows, ", ".join(f"z{i} float" for i in range(16)))
+    cols = [F.col(f"z{i}") for i in range(16)]
+    out = df.select(
+        mlp.score_inputs(spark, net, cols).alias("a"),
+        mlp.backend_udf(mlp.numpy_loader(net), 16)(F.array(*cols)).alias("b"),
+        mlp.onnx_udf(mlp.onnx_model_bytes(net), 16)(F.array(*cols)).alias("c"),
+    ).toPandas()
+    assert np.max(np.abs(out["a"] - out["b"])) < 1e-6
+    assert np.max(np.abs(out["a"] - out["c"])) < 1e-5
