@@ -162,3 +162,13 @@ def holdout_metrics(scored: DataFrame, label: str = "label", prediction: str = "
 
 def known_number(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c)
+
+
+def class_counts(scored: DataFrame, by: list[str] | None = None, prediction: str = "prediction") -> DataFrame:
+    """Total, normal and anomaly rows of a scored frame (per group); zeros for an empty frame."""
+    p = F.col(prediction)
+    return scored.groupBy(*(by or [])).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(p == F.lit(0.0)).alias("normal_rows"),
+        F.count_if(p == F.lit(1.0)).alias("anomaly_rows"),
+    )

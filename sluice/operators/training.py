@@ -116,6 +116,12 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def write_evaluation(metrics: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Persist evaluation rows (model, counts, accuracy, weighted precision,
+    recall and F1) as a table."""
+    metrics.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+
+
 def train_and_evaluate(
     df: DataFrame, kind: str, model_path: str, evaluation_path: str, seed: int = 42, overwrite: bool = False
 ) -> DataFrame:
@@ -141,7 +147,7 @@ def train_and_evaluate(
             "weighted_recall",
             "weighted_f1",
         )
-        row.write.mode(mode).parquet(f"{evaluation_path}/metrics")
+        write_evaluation(row, f"{evaluation_path}/metrics", overwrite)
         save_model(model, model_path, overwrite)
         scored.unpersist()
         return df.sparkSession.read.parquet(f"{evaluation_path}/metrics")

@@ -32,6 +32,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from sluice.closures import ship_by_value
 from sluice.streaming.runner import run_stream
 
+# Payload buckets per topic.  A bucket keeps about (messages per second x
+# (horizon + allowance) / BUCKETS) positions, so raise it with the topic rate.
 BUCKETS = 1024
 
 DECISION_SCHEMA = T.StructType(
@@ -109,13 +111,15 @@ def make_step(horizon_us: int, keep_us: int):
     return step
 
 
-def repeat_decisions(messages: DataFrame, horizon_seconds: int = 3600, allowance_seconds: int = 3600) -> DataFrame:
+def repeat_decisions(
+    messages: DataFrame, horizon_seconds: int = 3600, allowance_seconds: int = 3600, buckets: int = BUCKETS
+) -> DataFrame:
     """Streaming decisions (topic, partition, offset, ts_us, repeat) for every
     message with a payload, revised when late copies arrive."""
     ship_by_value(sys.modules[__name__])
     keyed = messages.where(F.col("value").isNotNull()).select(
         "topic",
-        F.pmod(F.xxhash64("value"), F.lit(BUCKETS)).alias("bucket"),
+        F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"),
         F.sha2(F.col("value"), 256).alias("digest"),
         "partition",
         "offset",
@@ -136,8 +140,12 @@ class AppendDecisions:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
 
-def dedupe_stream(messages: DataFrame, decisions_path: str, checkpoint: str, available_now: bool = True):
-    return run_stream(repeat_decisions(messages), AppendDecisions(decisions_path), checkpoint, available_now=available_now)
+def dedupe_stream(
+    messages: DataFrame, decisions_path: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
+):
+    """Run the de-duplication stream, appending decisions under ``decisions_path``."""
+    decisions = repeat_decisions(messages, buckets=buckets)
+    return run_stream(decisions, AppendDecisions(decisions_path), checkpoint, available_now=available_now)
 
 
 def first_arrivals(decisions: DataFrame) -> DataFrame:

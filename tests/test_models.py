@@ -1,5 +1,6 @@
 """MLlib trainers: reload gives identical predictions; probabilities agree with predictions."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from sluice.operators import training
@@ -12,7 +13,9 @@ def test_logistic_reload_and_floor(spark, data_dir, tmp_path):
     train, test = readings.keyed_train_test(spark, str(data_dir / "sf0.1"))
     model = training.fit(train, training.LOGISTIC)
     training.save_model(model, str(tmp_path / "m"))
-    training.save_model(model, str(tmp_path / "m"))
+    with pytest.raises(Exception):
+        training.save_model(model, str(tmp_path / "m"))
+    training.save_model(model, str(tmp_path / "m"), overwrite=True)
     again = training.load_model(str(tmp_path / "m"))
     a = training.predict(model, test, ["reading_id", "label"])
     b = training.predict(again, test, ["reading_id"]).withColumnRenamed("prediction", "p2").drop("probability")
