@@ -149,3 +149,54 @@ def mean_shift(train: DataFrame, stream: DataFrame, columns: list[str]) -> DataF
         F.col("stream_values").cast("long").alias("stream_values"),
         ratio(F.col("stream_mean") - F.col("train_mean"), F.col("train_std")).alias("shift"),
     )
+
+
+def population_stability(train: DataFrame, stream: DataFrame, columns: list[str], bins: int = 10, eps: float = 1e-4) -> DataFrame:
+    """Population stability index of each column between ``train`` and ``stream``.
+
+    Cut points are the training deciles (a mergeable quantile sketch, one
+    pass; ``bins - 1`` numbers per column reach the driver).  Both frames are
+    bucketed JVM-side and counted per (column, bin); the index is
+    ``sum((s - t) * ln(s / t))`` over bin shares, each share floored at ``eps``."""
+    from pyspark.ml.feature import Bucketizer
+
+    qs = [i / bins for i in range(1, bins)]
+    cuts = train.agg(*[F.percentile_approx(_value(c), qs, 10000).alias(c) for c in columns]).first()
+    splits = []
+    for c in columns:
+        inner = sorted(set(float(v) for v in (cuts[c] or [])))
+        splits.append([float("-inf")] + inner + [float("inf")])
+    outs = [f"_b{i}" for i in range(len(columns))]
+
+    def shares(df: DataFrame, name: str) -> DataFrame:
+        clean = df.select(*[_value(c).alias(c) for c in columns])
+        b = Bucketizer(splitsArray=splits, inputCols=columns, outputCols=outs, handleInvalid="keep").transform(clean)
+        long = b.select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(i + 1).alias("position"), F.when(F.col(c).isNotNull(), F.col(o)).alias("bin"))
+                        for i, (c, o) in enumerate(zip(columns, outs))
+                    ]
+                )
+            )
+        ).where(F.col("bin").isNotNull())
+        counts = long.groupBy("position", "bin").agg(F.count(F.lit(1)).alias("n"))
+        total = counts.groupBy("position").agg(F.sum("n").alias("total"))
+        return counts.join(total, "position").select("position", "bin", (F.col("n") / F.col("total")).alias(name))
+
+    t = shares(train, "t")
+    s = shares(stream, "s")
+    j = t.join(s, ["position", "bin"], "full").select(
+        "position",
+        F.greatest(F.coalesce(F.col("t"), F.lit(0.0)), F.lit(eps)).alias("t"),
+        F.greatest(F.coalesce(F.col("s"), F.lit(0.0)), F.lit(eps)).alias("s"),
+    )
+    names = F.array(*[F.lit(c) for c in columns])
+    g = j.groupBy("position").agg(F.sum((F.col("s") - F.col("t")) * F.log(F.col("s") / F.col("t"))).alias("psi"), F.count(F.lit(1)).alias("bins"))
+    return g.select(
+        F.col("position").cast("int").alias("position"),
+        F.element_at(names, F.col("position")).alias("feature"),
+        F.col("bins").cast("long").alias("bins"),
+        "psi",
+    )

@@ -233,3 +233,12 @@ def stream_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Shift of each feature's mean on the input topic, in training deviations."""
     m = codec.decode_messages(read_table(spark, root, "reading_messages"), keep=[])
     return profiles.mean_shift(readings(spark, root), m, FEATURES)
+
+
+def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability index of every feature between the labelled
+    readings and the decoded input topic, over the training deciles.  Values
+    above about 0.25 usually mean the live distribution has moved enough to
+    retrain the detector."""
+    m = codec.decode_messages(read_table(spark, root, "reading_messages"), keep=[])
+    return profiles.population_stability(readings(spark, root), m, FEATURES)
