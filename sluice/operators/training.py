@@ -74,7 +74,7 @@ def classifier(kind: str, label: str = LABEL, seed: int = 42):
     raise ValueError(f"unknown classifier {kind!r}; expected one of {KINDS}")
 
 
-def pipeline(kind: str, features: list[str] | None = None, label: str = LABEL) -> Pipeline:
+def classifier_pipeline(kind: str, features: list[str] | None = None, label: str = LABEL) -> Pipeline:
     """Assembler (null features become NaN) followed by the classifier."""
     assembler = VectorAssembler(inputCols=features or FEATURES, outputCol="features", handleInvalid="keep")
     return Pipeline(stages=[assembler, classifier(kind, label)])
@@ -86,7 +86,7 @@ def fit(df: DataFrame, kind: str, features: list[str] | None = None, label: str
     cols = (features or FEATURES) + [label]
     train = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return pipeline(kind, features, label).fit(train)
+        return classifier_pipeline(kind, features, label).fit(train)
     finally:
         train.unpersist()
 

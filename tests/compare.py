@@ -67,6 +67,6 @@ def assert_same(spark_df, sql: str, root: str, rel: float = 1e-9) -> None:
     cols = list(got.columns)
     assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
     a, b = rows_of(got, cols), rows_of(want, cols)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from the reference"
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from DuckDB"
     bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"
