@@ -104,6 +104,14 @@ SELECT root_run_id, max(runs) AS runs, min(batchId) AS first_batch, max(batchId)
 FROM ids GROUP BY root_run_id
 """
 
+SUMMARIZE_RESOURCES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM resource_samples WHERE run_id IS NOT NULL)
+SELECT run_id, count(*) AS samples, avg(cpu_percent / cores) AS avg_cpu_share, max(cpu_percent / cores) AS max_cpu_share,
+       avg(rss_bytes / 1048576.0) AS avg_rss_mb, max(rss_bytes / 1048576.0) AS max_rss_mb,
+       max(timestamp) - min(timestamp) AS duration_s
+FROM s GROUP BY run_id
+"""
+
 
 def batch_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "batch_log")

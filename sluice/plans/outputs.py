@@ -99,6 +99,18 @@ SELECT run_id, positives, negatives,
 FROM s WHERE positives > 0 AND negatives > 0
 """
 
+LOG_LOSS_PER_RUN_SQL = PROBABILITY_ROWS_SQL + """
+SELECT run_id, count(*) AS rows,
+       avg(-(label * ln(least(greatest(p, 1e-7), 1 - 1e-7)) + (1 - label) * ln(1 - least(greatest(p, 1e-7), 1 - 1e-7)))) AS log_loss
+FROM q GROUP BY run_id
+"""
+
+CALIBRATION_BINS_PER_RUN_SQL = PROBABILITY_ROWS_SQL + """
+SELECT run_id, CAST(least(floor(10 * p), 9) AS INTEGER) AS bin, count(*) AS rows, avg(p) AS mean_p,
+       avg(CASE WHEN label = 1.0 THEN 1.0 ELSE 0.0 END) AS attack_rate
+FROM q GROUP BY ALL
+"""
+
 APPLY_THRESHOLD_SQL = PARSED_OUTPUTS_SQL + """
 SELECT topic, "partition", "offset", p,
        CASE WHEN p IS NOT NULL AND NOT isnan(p) AND p >= 0.5 THEN 1.0 ELSE 0.0 END AS prediction_at

@@ -98,6 +98,28 @@ FROM (
 )
 
 
+ELIGIBLE_TRAIN_SQL = """
+WITH e AS (
+  SELECT * FROM labelled_readings
+  WHERE label IN (0.0, 1.0) AND md5('42:' || CAST(reading_id AS VARCHAR)) < 'cccc' AND ALL_NUMBERS
+)
+""".replace("ALL_NUMBERS", " AND ".join('"' + c + '" IS NOT NULL AND NOT isnan("' + c + '")' for c in FEATURES))
+
+FIT_SCALER_SQL = ELIGIBLE_TRAIN_SQL + " UNION ALL ".join(
+    "SELECT " + str(i + 1) + " AS position, '" + c + "' AS feature, avg(\"" + c + "\") AS mean, "
+    "CASE WHEN stddev_pop(\"" + c + "\") = 0 THEN 1.0 ELSE stddev_pop(\"" + c + "\") END AS std, count(*) AS n FROM e"
+    for i, c in enumerate(FEATURES)
+)
+
+FEATURE_PROFILE_SQL = " UNION ALL ".join(
+    "SELECT " + str(i + 1) + " AS position, '" + c + "' AS \"column\", count(*) AS rows, "
+    "count(*) FILTER (WHERE \"" + c + "\" IS NULL) AS nulls, count(*) FILTER (WHERE isnan(\"" + c + "\")) AS nans, "
+    "min(v) AS min, max(v) AS max, avg(v) AS mean, stddev_pop(v) AS std, count(DISTINCT v) AS \"distinct\" "
+    "FROM (SELECT \"" + c + "\", CASE WHEN NOT isnan(\"" + c + "\") THEN \"" + c + "\" END AS v FROM labelled_readings)"
+    for i, c in enumerate(READING_FIELDS)
+)
+
+
 def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_readings")
 

@@ -24,3 +24,23 @@ def test_logistic_reload_and_floor(spark, data_dir, tmp_path):
     assert j.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
     acc = j.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc >= 0.72
+
+
+def test_stated_hyperparameters():
+    lr = training.classifier(training.LOGISTIC)
+    assert (lr.getMaxIter(), lr.getRegParam(), lr.getElasticNetParam(), lr.getFitIntercept(), lr.getStandardization(), lr.getTol(), lr.getThreshold()) == (
+        100, 0.01, 0.1, True, True, 1e-6, 0.5)
+    rf = training.classifier(training.RANDOM_FOREST)
+    assert (rf.getNumTrees(), rf.getMaxDepth(), rf.getMaxBins(), rf.getImpurity(), rf.getBootstrap(), rf.getSeed()) == (50, 10, 32, "gini", True, 42)
+    gbt = training.classifier(training.GBT)
+    assert (gbt.getMaxIter(), gbt.getMaxDepth(), gbt.getStepSize(), gbt.getLossType(), gbt.getMaxBins(), gbt.getSubsamplingRate(), gbt.getSeed()) == (
+        50, 5, 0.1, "logistic", 32, 1.0, 42)
+
+
+def test_tree_models_reach_their_floors(spark, sf001):
+    train, test = readings.keyed_train_test(spark, sf001)
+    for kind in (training.RANDOM_FOREST, training.GBT):
+        scored = training.predict(training.fit(train, kind), test, ["label"])
+        acc = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        assert acc >= 0.85, (kind, acc)
+        assert scored.where((F.col("probability") > 0.5) != (F.col("prediction") == 1.0)).count() == 0
