@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions.arith import ratio, ratio_or_zero
 
 CLIP = 1e-7  # probabilities are clipped to [CLIP, 1 - CLIP] for the log loss
-AUC_BUCKETS = 1 << 16
+AUC_BUCKETS_PER_LOGIT = 4096  # score buckets per unit of log-odds
 
 
 def confusion_matrix(df: DataFrame, by: list[str] | None = None, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -70,16 +70,26 @@ def log_loss(df: DataFrame, by: list[str], label: str = "label", p: str = "p", c
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"), F.avg(loss).alias("log_loss"))
 
 
-def roc_auc(df: DataFrame, by: list[str], label: str = "label", p: str = "p", buckets: int = AUC_BUCKETS) -> DataFrame:
+def score_bucket(p: Column, per_unit: int = AUC_BUCKETS_PER_LOGIT) -> Column:
+    """A bucket number that never decreases as ``p`` grows: the log-odds of
+    ``p`` in steps of ``1 / per_unit`` (clamped to +-800), with p <= 0 and
+    p >= 1 in the end buckets.  Log-odds spread the scores a confident model
+    piles up near 0 and 1, so no bucket holds a large share of them."""
+    lo, hi = -800 * per_unit - 1, 800 * per_unit + 1
+    logit = F.log(p) - F.log(F.lit(1.0) - p)
+    inner = F.floor(F.greatest(F.least(logit, F.lit(800.0)), F.lit(-800.0)) * F.lit(float(per_unit)))
+    return F.when(p <= 0, F.lit(lo)).when(p >= 1, F.lit(hi)).otherwise(inner).cast("long")
+
+
+def roc_auc(df: DataFrame, by: list[str], label: str = "label", p: str = "p", per_unit: int = AUC_BUCKETS_PER_LOGIT) -> DataFrame:
     """Per group with both classes: positives, negatives and the share of
     (positive, negative) pairs where the positive scores higher, ties half.
 
     Scores are counted per (group, distinct score); negatives below each
-    score come from prefix sums over ``buckets`` score buckets plus a prefix
-    within the score's own bucket."""
+    score come from prefix sums over score buckets (:func:`score_bucket`)
+    plus a prefix within the score's own bucket."""
     pos = F.col(label) == F.lit(1.0)
-    b = F.least(F.greatest(F.floor(F.col(p) * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    per_score = df.groupBy(*by, b.alias("_b"), F.col(p).alias("_s")).agg(
+    per_score = df.groupBy(*by, score_bucket(F.col(p), per_unit).alias("_b"), F.col(p).alias("_s")).agg(
         F.count_if(pos).alias("_pos"), F.count_if(~pos).alias("_neg")
     )
     per_bucket = per_score.groupBy(*by, "_b").agg(F.sum("_neg").alias("_bneg"))

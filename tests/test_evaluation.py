@@ -39,10 +39,10 @@ def test_class_never_predicted_counts_zero(spark):
 def test_roc_auc_matches_all_pairs(spark):
     rnd = random.Random(3)
     # made-up scores with many ties, two runs, one run with a single class
-    rows = [(1, float(rnd.random() < 0.3), round(rnd.random(), 2)) for _ in range(400)]
+    rows = [(1, float(rnd.random() < 0.3), rnd.choice([0.0, 1.0, 1 - 1e-12, 1e-300, round(rnd.random(), 2)])) for _ in range(400)]
     rows += [(2, 0.0, rnd.random()) for _ in range(20)]
     df = spark.createDataFrame(rows, "run_id long, label double, p double")
-    got = {r["run_id"]: r for r in evaluation.roc_auc(df, ["run_id"], buckets=16).collect()}
+    got = {r["run_id"]: r for r in evaluation.roc_auc(df, ["run_id"], per_unit=2).collect()}
     assert set(got) == {1}
     pos = [p for run, y, p in rows if run == 1 and y == 1.0]
     neg = [p for run, y, p in rows if run == 1 and y == 0.0]
@@ -73,3 +73,10 @@ def test_threshold_sweep_counts_sum_to_rows(spark):
     for r in evaluation.threshold_sweep(df, ["run_id"], [k / 20 for k in range(1, 20)]).collect():
         assert r["tp"] + r["fp"] + r["tn"] + r["fn"] == 300
         assert r["tp"] == sum(1 for _, y, p in rows if y == 1.0 and p >= r["threshold"])
+
+
+def test_score_buckets_never_decrease(spark):
+    ps = sorted({0.0, 1.0, 1e-300, 5e-324, 0.5, 0.5 + 1e-16, 1 - 1e-16, 1 - 2e-16, 0.25, 0.75, 1e-9, 1 - 1e-9} | {i / 997 for i in range(998)})
+    df = spark.createDataFrame([(p,) for p in ps], "p double")
+    got = [r[1] for r in df.select("p", evaluation.score_bucket(F.col("p"))).orderBy("p").collect()]
+    assert got == sorted(got)
