@@ -296,7 +296,8 @@ def end_to_end_latency(spark: SparkSession, root: str) -> DataFrame:
     events = m.select(F.col("topic").alias("src"), F.struct(*READING_FIELDS).alias("reading"), F.col("timestamp").alias("t"))
     events = events.withColumn("_k", F.xxhash64("src", "reading"))
     matched = latest_before(events, probes, ["_k", "src", "reading"], "t", "arrived")
-    lat = ((F.unix_micros("t") - F.unix_micros("arrived")) / F.lit(1000.0)).alias("latency_ms")
+    # whole milliseconds: the percentile window then spans at most (largest latency) distinct values per run
+    lat = F.floor((F.unix_micros("t") - F.unix_micros("arrived")) / F.lit(1000)).cast("long").alias("latency_ms")
     per = matched.select("run_id", lat)
     g = per.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("outputs"),
