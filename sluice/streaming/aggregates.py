@@ -42,3 +42,12 @@ def current_result(spark: SparkSession, folder: str, keys: list[str]) -> DataFra
     values = [c for c in updates.columns if c not in keys and c != "batch"]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return latest.select(*keys, "_v.*")
+
+
+def run_closing(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Run a watermarked aggregation in *append* mode: each group is written
+    once, when the watermark passes the end of its window, so downstream
+    consumers (an alert sink) see final windows as they close.  Rows later
+    than the watermark are not counted here; the update-mode table keeps the
+    exact counts."""
+    return run_stream(aggregated, AppendUpdates(path), checkpoint, available_now=available_now, output_mode="append")
