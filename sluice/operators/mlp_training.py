@@ -138,33 +138,58 @@ def _matrix(pdf: pd.DataFrame, n_in: int) -> tuple[np.ndarray, np.ndarray]:
     return x, y
 
 
+SHUFFLE_WINDOW = 64  # minibatches shuffled together while streaming through a shard
+
+
 def make_epoch_fn(shared, n_in: int, batch: int, lr: float, seed: int, epoch: int):
+    """One epoch of minibatch Adam over a shard, streaming its Arrow batches
+    through a shuffle buffer of ``SHUFFLE_WINDOW`` minibatches, so a shard
+    never has to fit in memory."""
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        parts = [f for f in frames if len(f)]
-        if not parts:
-            return
-        x, y = _matrix(pd.concat(parts, ignore_index=True), n_in)
         state = shared.value
         p = {k: state[f"p_{k}"].copy() for k in PARAM_NAMES}
         m = {k: state[f"m_{k}"].copy() for k in PARAM_NAMES}
         v = {k: state[f"v_{k}"].copy() for k in PARAM_NAMES}
         t = int(state["t"])
         rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-        order = rng.permutation(len(y))
-        loss_sum, seen = 0.0, 0
-        for s in range(0, len(y), batch):
-            idx = order[s : s + batch]
-            if len(idx) < 2:
+        loss_sum, seen, rows = 0.0, 0, 0
+        window = batch * SHUFFLE_WINDOW
+
+        def train_on(xs, ys):
+            nonlocal t, loss_sum, seen
+            x, y = np.concatenate(xs), np.concatenate(ys)
+            order = rng.permutation(len(y))
+            for s in range(0, len(y), batch):
+                idx = order[s : s + batch]
+                if len(idx) < 2:
+                    continue
+                loss, g = loss_and_grads(p, x[idx], y[idx], rng)
+                t += 1
+                adam_step(p, g, m, v, t, lr)
+                loss_sum += loss * len(idx)
+                seen += len(idx)
+
+        xs, ys, held = [], [], 0
+        for f in frames:
+            if not len(f):
                 continue
-            loss, g = loss_and_grads(p, x[idx], y[idx], rng)
-            t += 1
-            adam_step(p, g, m, v, t, lr)
-            loss_sum += loss * len(idx)
-            seen += len(idx)
+            x, y = _matrix(f, n_in)
+            xs.append(x)
+            ys.append(y)
+            held += len(y)
+            rows += len(y)
+            if held >= window:
+                train_on(xs, ys)
+                xs, ys, held = [], [], 0
+        if held:
+            train_on(xs, ys)
+        if not rows:
+            return
         out = {**{f"p_{k}": p[k] for k in PARAM_NAMES}, **{f"m_{k}": m[k] for k in PARAM_NAMES}, **{f"v_{k}": v[k] for k in PARAM_NAMES}}
-        yield pd.DataFrame({"blob": [_pack(out)], "rows": [len(y)], "loss_sum": [loss_sum], "seen": [seen], "t": [t]})
+        yield pd.DataFrame({"blob": [_pack(out)], "rows": [rows], "loss_sum": [loss_sum], "seen": [seen], "t": [t]})
 
     return run
 
@@ -211,10 +236,14 @@ def inference_layers(p: dict, mu: list, var: list) -> list[Layer]:
     ]
 
 
+MAX_SHARDS = 256  # each shard sends one set of weights (~160 KB) to the driver per epoch
+
+
 def shard_count(rows: int, batch: int, parallelism: int, min_steps: int = 16) -> int:
-    """Shards for data-parallel training: as many as the cluster runs at once,
-    but few enough that every shard takes ``min_steps`` optimiser steps per epoch."""
-    return int(max(1, min(parallelism, rows // (batch * min_steps))))
+    """Shards for data-parallel training: as many as the cluster runs at once
+    (at most ``MAX_SHARDS``, which bounds what the driver averages), but few
+    enough that every shard takes ``min_steps`` optimiser steps per epoch."""
+    return int(max(1, min(parallelism, MAX_SHARDS, rows // (batch * min_steps))))
 
 
 def train_network(
