@@ -112,6 +112,26 @@ SELECT run_id, count(*) AS samples, avg(cpu_percent / cores) AS avg_cpu_share, m
 FROM s GROUP BY run_id
 """
 
+NORMALIZE_RESOURCES_SQL = """
+SELECT run_id, make_timestamp(CAST(floor(timestamp * 1000000.0) AS BIGINT)) AS sampled_at,
+       cpu_percent AS process_cpu_percent, cpu_percent / cores AS system_relative_cpu,
+       rss_bytes / 1048576.0 AS ram_rss_mb, vms_bytes / 1048576.0 AS ram_vms_mb
+FROM resource_samples
+"""
+
+BATCH_RESOURCE_JOIN_SQL = """
+WITH b AS (
+  SELECT row_number() OVER () AS rid, run_id, batchId, timestamp, latencyMs,
+         epoch_us(TRY_CAST(timestamp AS TIMESTAMP)) / 1e6 AS t_end
+  FROM batch_log
+)
+SELECT b.run_id, b.batchId, b.timestamp, count(s.timestamp) AS samples,
+       avg(s.cpu_percent / s.cores) AS avg_cpu_share, max(s.rss_bytes / 1048576.0) AS max_rss_mb
+FROM b LEFT JOIN resource_samples s
+  ON s.run_id = b.run_id AND s.timestamp >= b.t_end - b.latencyMs / 1000.0 AND s.timestamp <= b.t_end
+GROUP BY b.rid, b.run_id, b.batchId, b.timestamp
+"""
+
 
 def batch_log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "batch_log")

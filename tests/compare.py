@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import decimal
 import math
 from pathlib import Path
 
 import duckdb
-import pandas as pd
 
 TABLES = [
     "labelled_readings",
@@ -31,25 +32,22 @@ def duckdb_over(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    """Plain Python values: null stays None, NaN becomes 'nan', instants become naive UTC."""
     if v is None:
         return None
     if isinstance(v, float):
         return "nan" if math.isnan(v) else v
-    if hasattr(v, "tolist"):
-        v = v.tolist()
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo is not None else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo is not None else v
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None)
-    if hasattr(v, "year") and hasattr(v, "hour"):
-        return pd.Timestamp(v)
     return v
 
 
-def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return sorted((tuple(_norm(r[c]) for c in columns) for _, r in df.iterrows()), key=repr)
+def _rows(raw, n_cols: int) -> list[tuple]:
+    return sorted((tuple(_norm(r[i]) for i in range(n_cols)) for r in raw), key=repr)
 
 
 def _close(a, b, rel: float) -> bool:
@@ -62,11 +60,13 @@ def _close(a, b, rel: float) -> bool:
 
 def assert_same(spark_df, sql: str, root: str, rel: float = 1e-9) -> None:
     """The Spark frame and the DuckDB query hold the same rows (order ignored)."""
-    got = spark_df.toPandas()
-    want = duckdb_over(root).sql(sql).df()
-    cols = list(got.columns)
-    assert sorted(cols) == sorted(want.columns), (cols, list(want.columns))
-    a, b = rows_of(got, cols), rows_of(want, cols)
-    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from DuckDB"
-    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, rel)]
+    cols = list(spark_df.columns)
+    rel_sql = duckdb_over(root).sql(sql)
+    ref_cols = list(rel_sql.columns)
+    assert sorted(cols) == sorted(ref_cols), (cols, ref_cols)
+    got = _rows(spark_df.collect(), len(cols))
+    order = [ref_cols.index(c) for c in cols]
+    want = _rows([tuple(r[i] for i in order) for r in rel_sql.fetchall()], len(cols))
+    assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} from DuckDB"
+    bad = [(x, y) for x, y in zip(got, want) if not _close(x, y, rel)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"

@@ -48,6 +48,8 @@ FLOAT_CASES = {
     "summarize_resources": (logs.summarize_resources, logs.SUMMARIZE_RESOURCES_SQL),
     "log_loss_per_run": (outputs.log_loss_per_run, outputs.LOG_LOSS_PER_RUN_SQL),
     "calibration_bins_per_run": (outputs.calibration_bins_per_run, outputs.CALIBRATION_BINS_PER_RUN_SQL),
+    "normalize_resources": (logs.normalize_resources, logs.NORMALIZE_RESOURCES_SQL),
+    "batch_resource_join": (logs.batch_resource_join, logs.BATCH_RESOURCE_JOIN_SQL),
 }
 
 
