@@ -18,6 +18,7 @@ from sluice.schema import FEATURES, LABEL, READING_FIELDS, csv_reading_schema
 from sluice.session import job_folder
 from sluice.sources import csv as csv_io
 from sluice.sources.tables import read_table
+from sluice.plans.messages import DECODED_MESSAGES_SQL
 
 QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -119,6 +120,26 @@ FEATURE_PROFILE_SQL = " UNION ALL ".join(
     for i, c in enumerate(READING_FIELDS)
 )
 
+SCENARIO_PROFILE_SQL_TAIL = """
+, r AS (
+  SELECT CASE WHEN isnan(Treat_ScenarioID) THEN NULL ELSE Treat_ScenarioID END AS scenario,
+         count(*) AS readings, count(*) FILTER (WHERE label = 1.0) AS reading_attacks,
+         count(*) FILTER (WHERE label IN (0.0, 1.0)) AS labelled
+  FROM labelled_readings GROUP BY 1
+), m AS (
+  SELECT CASE WHEN isnan(Treat_ScenarioID) THEN NULL ELSE Treat_ScenarioID END AS scenario,
+         count(*) AS messages, count(*) FILTER (WHERE label = 1.0) AS message_attacks
+  FROM decoded GROUP BY 1
+)
+SELECT coalesce(r.scenario, m.scenario) AS scenario, coalesce(readings, 0) AS readings,
+       coalesce(reading_attacks, 0) AS reading_attacks, coalesce(messages, 0) AS messages,
+       coalesce(message_attacks, 0) AS message_attacks,
+       CASE WHEN coalesce(labelled, 0) = 0 THEN NULL ELSE reading_attacks / labelled END AS attack_share
+FROM r FULL OUTER JOIN m ON r.scenario IS NOT DISTINCT FROM m.scenario
+"""
+
+DECODED_SCENARIO_PROFILE_SQL = DECODED_MESSAGES_SQL + SCENARIO_PROFILE_SQL_TAIL
+
 
 def readings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "labelled_readings")
