@@ -32,6 +32,8 @@ CASES = {
     "late_messages": (messages.late_messages, messages.LATE_MESSAGES_SQL),
     "dedupe_replayed_messages": (messages.dedupe_replayed_messages, messages.DEDUPE_REPLAYED_MESSAGES_SQL),
     "decode_messages": (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
+    "message_quality_report": (messages.message_quality_report, messages.MESSAGE_QUALITY_REPORT_SQL),
+    "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     "fill_missing_features": (messages.fill_missing_features, messages.FILL_MISSING_FEATURES_SQL),
     "scenario_profile": (readings.scenario_profile, readings.DECODED_SCENARIO_PROFILE_SQL),
 }
