@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from sluice.plans import logs, messages, outputs, readings
+from sluice.plans import logs, messages, outputs, readings, streams
 
 CASES = {
     "keyed_random_split": (readings.keyed_random_split, readings.KEYED_RANDOM_SPLIT_SQL),
@@ -32,6 +32,7 @@ CASES = {
     "late_messages": (messages.late_messages, messages.LATE_MESSAGES_SQL),
     "dedupe_replayed_messages": (messages.dedupe_replayed_messages, messages.DEDUPE_REPLAYED_MESSAGES_SQL),
     "decode_messages": (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
+    "land_messages_table": (streams.land_messages_table, streams.LAND_MESSAGES_TABLE_SQL),
     "message_quality_report": (messages.message_quality_report, messages.MESSAGE_QUALITY_REPORT_SQL),
     "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     "fill_missing_features": (messages.fill_missing_features, messages.FILL_MISSING_FEATURES_SQL),
