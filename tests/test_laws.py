@@ -67,3 +67,23 @@ def test_stream_drift_against_the_reference_decoder(spark, data_dir, folder):
     sql = DECODED_MESSAGES_SQL + ", m AS (" + " UNION ALL ".join(parts) + ") SELECT *, CASE WHEN train_std = 0 THEN NULL ELSE (stream_mean - train_mean) / train_std END AS shift FROM m"
     root = str(data_dir / folder)
     assert_same(readings.stream_feature_drift(spark, root), sql, root, rel=1e-9)
+
+
+def test_every_message_goes_to_exactly_one_sink(spark, sf001):
+    from sluice.plans import networks
+
+    routed = networks.route_predictions(spark, sf001)
+    assert routed.count() == messages.messages(spark, sf001).count()
+    assert routed.select(*MESSAGE_KEY).distinct().count() == routed.count()
+    assert routed.where(~F.col("sink").isin("normal-out", "anomaly-out")).count() == 0
+    assert routed.where((F.col("sink") == "anomaly-out") != (F.col("prediction") == 1.0)).count() == 0
+
+
+def test_metered_batches_cover_the_topic(spark, sf001):
+    from sluice.plans import networks
+
+    log = networks.meter_micro_batches(spark, sf001)
+    agg = log.agg(F.count(F.lit(1)), F.min("batchId"), F.max("batchId"), F.sum("totalRows")).first()
+    assert agg[1] == 0 and agg[0] == agg[2] + 1
+    assert agg[3] == messages.messages(spark, sf001).count()
+    assert log.where(F.col("normalRows") + F.col("anomalyRows") != F.col("totalRows")).count() == 0

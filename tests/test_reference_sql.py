@@ -33,6 +33,7 @@ CASES = {
     "dedupe_replayed_messages": (messages.dedupe_replayed_messages, messages.DEDUPE_REPLAYED_MESSAGES_SQL),
     "decode_messages": (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
     "land_messages_table": (streams.land_messages_table, streams.LAND_MESSAGES_TABLE_SQL),
+    "dedupe_stream_within_hour": (streams.dedupe_stream_within_hour, streams.DEDUPE_STREAM_WITHIN_HOUR_SQL),
     "message_quality_report": (messages.message_quality_report, messages.MESSAGE_QUALITY_REPORT_SQL),
     "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     "fill_missing_features": (messages.fill_missing_features, messages.FILL_MISSING_FEATURES_SQL),
