@@ -34,6 +34,10 @@ CASES = {
     "decode_messages": (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
     "land_messages_table": (streams.land_messages_table, streams.LAND_MESSAGES_TABLE_SQL),
     "dedupe_stream_within_hour": (streams.dedupe_stream_within_hour, streams.DEDUPE_STREAM_WITHIN_HOUR_SQL),
+    "windowed_anomaly_rate": (streams.windowed_anomaly_rate, streams.WINDOWED_ANOMALY_RATE_SQL),
+    "anomaly_alert_windows": (streams.anomaly_alert_windows, streams.ANOMALY_ALERT_WINDOWS_SQL),
+    "message_rate_per_minute": (streams.message_rate_per_minute, streams.MESSAGE_RATE_PER_MINUTE_SQL),
+    "scenario_stream_counts": (streams.scenario_stream_counts, streams.SCENARIO_STREAM_COUNTS_SQL),
     "message_quality_report": (messages.message_quality_report, messages.MESSAGE_QUALITY_REPORT_SQL),
     "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     "fill_missing_features": (messages.fill_missing_features, messages.FILL_MISSING_FEATURES_SQL),
