@@ -34,6 +34,8 @@ def holdout_accuracy(spark: SparkSession, root: str, kinds: list[str]) -> DataFr
         for kind in kinds:
             if kind in MLP_KINDS:
                 parts.append(final.select(F.lit(kind).alias("model_kind"), F.col("test_accuracy").alias("accuracy")))
+    if not parts:
+        return spark.createDataFrame([], "model_kind string, accuracy double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
