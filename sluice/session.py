@@ -8,6 +8,8 @@ never resume one another's state by accident.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,10 +33,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; raises if none is configured."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared checkpoint folder.
+
+    A session on one machine may do without the setting and gets a new
+    temporary folder; on a cluster, executors could not read such a folder,
+    so there a missing setting is an error."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base and re.match(r"local($|\[)", spark.sparkContext.master):
+        base = tempfile.mkdtemp(prefix="sluice-checkpoints-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
