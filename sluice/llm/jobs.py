@@ -6,14 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.hosts import judge_documents
+from sluice.llm.licenses import known_licenses, scan_licenses
 from sluice.llm.mixing import plan_mix
 from sluice.llm.packing import pack
+from sluice.llm.sharding import place
 from sluice.llm.simhash import near_duplicates
+from sluice.llm.urls import Rule, judge_urls
 from sluice.sources.tables import read_table
 
 #: Weights of the sources in turn, the mix's share of all words, and the most that a source is repeated.
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = [3, 1, 2], 1.5, 2.0
 
+SHARDS, SHARD_DIMENSIONS = 24, ["source", "lang", "n_chars"]
+URL_RULES = [
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+]
+
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Where each piece of each document's token ids lies in sequences without padding."""
@@ -44,3 +56,31 @@ def mix_document_sources(spark: SparkSession, root: str) -> DataFrame:
     return plan_mix(docs, MIX_WEIGHTS, MIX_SHARE, MIX_MOST).select(
         "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
     )
+
+
+def shard_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal row counts, cut from a Hilbert curve."""
+    data = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    sized = read_table(spark, root, "documents").select(
+        "doc_id", *SHARD_DIMENSIONS, (F.octet_length(data) + 8).cast("long").alias("size"), F.crc32(data).alias("text_crc32")
+    )
+    return place(sized, SHARD_DIMENSIONS, SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "place.shard",
+        "place.slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def scan_document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Documents, and lines of documents, that are a known licence text or notice."""
+    return scan_licenses(read_table(spark, root, "documents"), known_licenses(spark))
+
+
+def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Each page's host and path, the URL rule that fits it, and whether to keep it."""
+    pages = read_table(spark, root, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "judged.*")

@@ -8,13 +8,14 @@ sequences of equal length form the buckets that batches are drawn from.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,48 +23,46 @@ from tokenizers import Tokenizer
 from sluice.closures import ship_by_value
 
 END = 0
-#: Most words whose ids a task remembers.
-REMEMBERED = 400_000
+#: How byte-level BPE of this family splits a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class WordEncoder:
-    """Token ids of whole texts, as bytes of little-endian unsigned 32-bit numbers.
+def merge_ranks(vocabulary: dict[str, int]) -> dict[bytes, int]:
+    """Tokens as bytes.  Visible Latin-1 characters stand for themselves in the
+    file, the other bytes for the characters from 256 on, in order."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {bytes(map(byte.__getitem__, token)): i for token, i in vocabulary.items()}
 
-    For byte-level BPE that splits a text before single spaces and line feeds:
-    the ids of a text are then those of its words, each with the white space
-    before it, and words recur."""
-
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [units(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({u for us in split for u in us} - self.known.keys())
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for unit, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[unit] = np.array(encoding.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, us)) for us in split]
 
+class Encoder:
+    """Token ids of whole texts by the byte-level BPE in a ``tokenizers`` file.
 
-#: Before a space or line feed that alone divides two words.
-CUT = re.compile(r"(?<=\S)(?=[ \n]\S)")
+    tiktoken merges with the same vocabulary several times faster.  It gives
+    up on very long runs of white space; such texts go through ``tokenizers``."""
 
-
-def units(text: str) -> list[str]:
-    """``text`` cut before every space or line feed that alone divides two words.
-
-    No token spans such a place, so the units can be encoded one by one."""
-    if "\0" not in text and len(text.split()) == text.count(" ") + text.count("\n") + 1:
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-    return CUT.split(text)
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            saved = json.load(f)
+        special = {t["content"]: t["id"] for t in saved["added_tokens"]}
+        vocabulary = {t: i for t, i in saved["model"]["vocab"].items() if t not in special}
+        self.path, self.whole = path, None
+        self.fast = tiktoken.Encoding(
+            "own", pat_str=SPLIT, mergeable_ranks=merge_ranks(vocabulary), special_tokens=special
+        )
+
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit numbers."""
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+        except ValueError:
+            self.whole = self.whole or Tokenizer.from_file(self.path)
+            return np.array(self.whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -91,13 +90,13 @@ def pack(
     path = tokenizer or default_tokenizer()
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = WordEncoder(path)
+        encoder = Encoder(path)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at : at + 500]
                 rows = []
-                for k, ids in zip(part["key"], encoder.encode([t or "" for t in part["text"]])):
-                    ids += END.to_bytes(4, "little")
+                for k, t in zip(part["key"], part["text"]):
+                    ids = encoder.encode(t or "") + END.to_bytes(4, "little")
                     start, total = 0, len(ids) // 4
                     for n in piece_lengths(total, longest):
                         rows.append((k, start, n, total, ids[4 * start : 4 * (start + n)]))

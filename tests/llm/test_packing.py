@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from sluice.llm.packing import default_tokenizer, pack, piece_lengths, units, write_buckets
+from sluice.llm.packing import default_tokenizer, pack, piece_lengths, write_buckets
 
 # Made-up texts with every kind of white space, empty text and the tokenizer's own control string.
 TEXTS = [
@@ -18,6 +18,8 @@ TEXTS = [
     "it's <|endoftext|> we'll <|endoftext|>",
     "naïve 東京 12,345.67 ### \n",
     "long " * 3000,
+    "a" + " " * 400_000 + "b",
+    "a" * 50_000,
 ]
 
 
@@ -48,11 +50,6 @@ def test_lengths_add_up():
     assert piece_lengths(200, 64) == [64, 64, 64, 8]
 
 
-def test_units_join_to_the_text():
-    for text in filter(None, TEXTS):
-        assert "".join(units(text)) == text
-
-
 def test_empty_table_and_buckets(spark, tmp_path):
     assert pack(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     write_buckets(pack(spark.createDataFrame([(1, "a b c")], "doc_id long, text string")), str(tmp_path / "b"))
