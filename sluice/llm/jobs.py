@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.extraction import extract_text
 from sluice.llm.hosts import judge_documents
 from sluice.llm.licenses import known_licenses, scan_licenses
 from sluice.llm.mixing import plan_mix
+from sluice.llm.neighbours import nearest
 from sluice.llm.packing import pack
 from sluice.llm.sharding import place
 from sluice.llm.simhash import near_duplicates
@@ -84,3 +86,14 @@ def judge_page_urls(spark: SparkSession, root: str) -> DataFrame:
     """Each page's host and path, the URL rule that fits it, and whether to keep it."""
     pages = read_table(spark, root, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "judged.*")
+
+
+def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every twentieth vector."""
+    return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every page, without its surroundings."""
+    texts = extract_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
