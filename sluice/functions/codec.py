@@ -18,8 +18,6 @@ from pyspark.sql import types as T
 
 from sluice.schema import READING_FIELDS
 
-CORRUPT = "_corrupt_record"
-
 # Message status values.
 OK = "ok"
 PARTIAL = "partial"
@@ -40,10 +38,16 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def _parsed(text: Column, fields: list[str]) -> Column:
-    schema = T.StructType(
-        [T.StructField(c, T.DoubleType(), True) for c in fields] + [T.StructField(CORRUPT, T.StringType(), True)]
-    )
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """The reading as a struct, or null unless the text is exactly one JSON object.
+
+    A parser that is given the text alone stops after its first object.  Inside
+    an array inside an object, whatever else the text holds breaks the syntax
+    or adds an element."""
+    reading = T.StructType([T.StructField(c, T.DoubleType(), True) for c in fields])
+    schema = T.StructType([T.StructField("o", T.ArrayType(reading), True)])
+    wrapped = F.concat(F.lit('{"o":['), text, F.lit("]}"))
+    found = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})["o"]
+    return F.when(F.size(found) == 1, F.get(found, 0))
 
 
 def _field(parsed: Column, text: Column, name: str) -> Column:
@@ -101,13 +105,8 @@ def status_column(text: Column, fields: list[str] | None = None) -> Column:
     all_numbers = F.lit(True)
     for d in decoded:
         all_numbers = all_numbers & d.isNotNull()
-    # A record without a corrupt marker parsed as an object with well-typed fields;
-    # with a marker, the keys tell an object with bad values from anything else.
-    is_object = F.when(parsed.isNull(), F.lit(False)).when(parsed[CORRUPT].isNull(), F.lit(True)).otherwise(
-        F.json_object_keys(_number_safe_text(text)).isNotNull()
-    )
     return (
-        F.when(text.isNull() | ~is_object, F.lit(BROKEN))
+        F.when(parsed.isNull(), F.lit(BROKEN))
         .when(all_numbers, F.lit(OK))
         .otherwise(F.lit(PARTIAL))
     )
@@ -120,6 +119,7 @@ def failure_reason(text: Column, fields: list[str] | None = None) -> Column:
     fields = fields or READING_FIELDS
     safe = _number_safe_text(text)
     keys = F.json_object_keys(safe)
+    whole = F.concat(F.lit('{"o":'), safe, F.lit("}"))  # text after a first value breaks this
     missing = F.lit(False)
     for c in fields:
         missing = missing | ~F.array_contains(keys, F.lit(c))
@@ -127,7 +127,7 @@ def failure_reason(text: Column, fields: list[str] | None = None) -> Column:
     return (
         F.when(status == F.lit(OK), F.lit(None).cast("string"))
         .when(text.isNull(), F.lit(NULL_VALUE))
-        .when(keys.isNull(), F.when(F.try_parse_json(safe).isNull(), F.lit(NOT_JSON)).otherwise(F.lit(NOT_OBJECT)))
+        .when(status == F.lit(BROKEN), F.when(F.try_parse_json(whole).isNull(), F.lit(NOT_JSON)).otherwise(F.lit(NOT_OBJECT)))
         .when(missing, F.lit(MISSING_FIELD))
         .otherwise(F.lit(WRONG_TYPE))
     )

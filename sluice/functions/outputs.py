@@ -19,7 +19,8 @@ def parse_outputs(df: DataFrame, value: str = "value", keep: list[str] | None =
     ``p`` (the attack probability, null without a probability vector) and
     ``has_probability``."""
     keep = keep if keep is not None else [c for c in df.columns if c != value]
-    parsed = F.from_json(F.col(value), SCORED_JSON)
+    # With an option given, the optimizer keeps this one parse instead of one per field.
+    parsed = F.from_json(F.col(value), SCORED_JSON, {"mode": "PERMISSIVE"})
     prob = parsed["probability"]
     return df.select(
         *[F.col(c) for c in keep],

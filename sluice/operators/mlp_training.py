@@ -162,10 +162,10 @@ def make_epoch_fn(shared, n_in: int, batch: int, lr: float, seed: int, epoch: in
             nonlocal t, loss_sum, seen
             x, y = np.concatenate(xs), np.concatenate(ys)
             order = rng.permutation(len(y))
-            for s in range(0, len(y), batch):
-                idx = order[s : s + batch]
-                if len(idx) < 2:
-                    continue
+            # Batch norm needs two rows: a single last one joins the minibatch before it.
+            starts = [s for s in range(0, len(y), batch) if s == 0 or len(y) - s > 1]
+            for s, end in zip(starts, [*starts[1:], len(y)]):
+                idx = order[s:end]
                 loss, g = loss_and_grads(p, x[idx], y[idx], rng)
                 t += 1
                 adam_step(p, g, m, v, t, lr)
@@ -236,14 +236,8 @@ def inference_layers(p: dict, mu: list, var: list) -> list[Layer]:
     ]
 
 
-MAX_SHARDS = 256  # each shard sends one set of weights (~160 KB) to the driver per epoch
-
-
-def shard_count(rows: int, batch: int, parallelism: int, min_steps: int = 16) -> int:
-    """Shards for data-parallel training: as many as the cluster runs at once
-    (at most ``MAX_SHARDS``, which bounds what the driver averages), but few
-    enough that every shard takes ``min_steps`` optimiser steps per epoch."""
-    return int(max(1, min(parallelism, MAX_SHARDS, rows // (batch * min_steps))))
+#: Parts that are trained at once.  Each sends one set of weights (~160 KB) to the driver per epoch.
+SHARDS = 8
 
 
 def train_network(
@@ -256,9 +250,15 @@ def train_network(
     batch: int = 512,
     lr: float = 1e-3,
     seed: int = 42,
+    key: str = "reading_id",
+    shards: int = SHARDS,
 ):
     """Train on ``train`` (inputs scaled by ``stats``), evaluating on ``test``
-    after every epoch.  Returns (history rows, inference layers)."""
+    after every epoch.  Returns (history rows, inference layers).
+
+    Rows are dealt to ``shards`` by a hash of ``key`` at every size.  All
+    shards together see ``batch`` rows per step, each its share of them, and
+    their weights are averaged after every epoch."""
     from sluice.operators.mlp import network_udf
 
     ship_by_value(sys.modules[__name__])
@@ -272,9 +272,9 @@ def train_network(
         ]
         return df.select(*cols, F.col(label).cast("double").alias("y"))
 
-    rows = train.count()
-    shards = shard_count(rows, batch, spark.sparkContext.defaultParallelism)
-    data = scaled(train).repartition(shards, F.xxhash64(*[f"x{i}" for i in range(n_in)], "y")).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = train.repartition(shards, F.xxhash64(key))
+    data = scaled(spread).persist(StorageLevel.MEMORY_AND_DISK)
+    share = max(2, batch // shards)
     test_x = scaled(test).persist(StorageLevel.MEMORY_AND_DISK)
     p = init_params(n_in, seed)
     zeros = {k: np.zeros_like(v) for k, v in p.items()}
@@ -284,7 +284,7 @@ def train_network(
     try:
         for epoch in range(1, epochs + 1):
             shared = spark.sparkContext.broadcast(state)
-            outs = data.mapInPandas(make_epoch_fn(shared, n_in, batch, lr, seed, epoch), BLOB_SCHEMA).collect()
+            outs = data.mapInPandas(make_epoch_fn(shared, n_in, share, lr, seed, epoch), BLOB_SCHEMA).collect()
             shared.unpersist()
             total = sum(r["rows"] for r in outs)
             avg = {}

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import materialize
+
 LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -19,12 +21,16 @@ def with_row_index(df: DataFrame, order: list[str], output: str = "row_index") -
 
     The frame is range-partitioned on ``order`` and sorted within partitions;
     each row's index is its position in its partition plus the row count of
-    all earlier partitions.  Only one row per partition ever reaches a window."""
-    sorted_df = (
+    all earlier partitions.  Only one row per partition ever reaches a window.
+    The sorted rows are written to the shared folder first: partition bounds
+    are sampled and partitions merged at run time, so sorting twice could
+    number the rows in two different ways."""
+    sorted_df = materialize(
         df.repartitionByRange(*[F.col(c) for c in order])
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), LOCAL_BITS))
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), LOCAL_BITS)),
+        "row-index",
     )
     sizes = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

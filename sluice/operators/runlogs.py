@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sluice.functions.arith import ratio
 from sluice.functions.rates import MEBIBYTE, log_time_ntz, log_time_utc
 from sluice.operators.ranks import nearest_rank
+from sluice.session import materialize
 
 # Width of the time buckets used to pair batches with samples.
 PAIRING_BUCKET_SECONDS = 60
@@ -184,7 +185,8 @@ def resolve_lineage(runs: DataFrame) -> DataFrame:
     Pointer jumping: every round replaces a run's ancestor pointer by that
     ancestor's own pointer, doubling the distance covered, so a chain of
     length d resolves in about log2(d) rounds of joins.  A cycle never
-    resolves and fails the job."""
+    resolves and fails the job.  Each round is written out and read by the
+    next, so plans do not grow with the chain."""
     reg = runs.select("run_id", "resumed_from").distinct()
     known = reg.select(F.col("run_id").alias("_p"))
     parent = reg.join(known, reg["resumed_from"] == known["_p"], "left").select(
@@ -205,6 +207,7 @@ def resolve_lineage(runs: DataFrame) -> DataFrame:
             break
         moved = step.select(F.col("run_id").alias("_m"))
         state = state.join(moved, state["run_id"] == moved["_m"], "left_anti").unionByName(step)
+        state = materialize(state, "lineage-round")
     else:
         raise ValueError("stream_runs has a resume cycle")
     roots = state.select(

@@ -41,9 +41,10 @@ def validate_readings(
         nan = nan | F.coalesce(F.isnan(x), F.lit(False))
         out = out | F.coalesce(~F.isnan(x) & ((x < F.lit(LOW)) | (x > F.lit(HIGH))), F.lit(False))
     lab = F.col(label)
-    firsts = first_copy_ids(df, key, fields)
-    tagged = df.withColumn("_t", reading_tuple(fields)).join(firsts, "_t", "left")
-    duplicate = F.coalesce(F.col(key) > F.col("_first"), F.lit(False))
+    # Joined on the ids, which are unique, not on the readings: one reading may fill much of the table.
+    firsts = first_copy_ids(df, key, fields).select("_first")
+    tagged = df.join(firsts, F.col(key) == F.col("_first"), "left")
+    duplicate = F.col(key).isNotNull() & F.col("_first").isNull()
     checks = [
         (lab.isNull(), "null_label"),
         (lab.isNotNull() & ~F.coalesce(lab.isin(0.0, 1.0), F.lit(False)), "bad_label"),

@@ -222,14 +222,12 @@ def feature_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def validate_labelled_readings(spark: SparkSession, root: str) -> DataFrame:
     """Check each reading and write valid rows to a clean table and failing
-    rows, with reasons, to a quarantine table.  Returns every row's verdict."""
+    rows, with reasons, to a quarantine table: the folders ``valid=true`` and
+    ``valid=false`` of one write.  Returns every row's verdict."""
     checked = validation.validate_readings(readings(spark, root))
     path = job_folder(spark, "validated-readings")
-    checked.where("valid").drop("reasons", "valid").write.parquet(f"{path}/clean")
-    checked.where(~F.col("valid")).write.parquet(f"{path}/quarantine")
-    clean = spark.read.parquet(f"{path}/clean").select("reading_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons"))
-    bad = spark.read.parquet(f"{path}/quarantine").select("reading_id", "valid", "reasons")
-    return clean.unionByName(bad)
+    checked.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(path).select("reading_id", "valid", "reasons")
 
 
 def csv_roundtrip_readings(spark: SparkSession, root: str) -> DataFrame:
