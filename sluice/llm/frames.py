@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from sluice.session import job_folder
+from sluice.session import materialize
+
+__all__ = ["WORD", "free_name", "materialize"]
 
 #: A word: a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -16,13 +18,3 @@ def free_name(df: DataFrame, base: str) -> str:
     while base.lower() in taken:
         base += "_"
     return base
-
-
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared job folder and read it back.
-
-    Later passes then read a finished table instead of computing it again,
-    lost executors cost nothing, and the planner knows the table's size."""
-    path = job_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
