@@ -18,6 +18,8 @@ TABLES = [
     "routed_outputs",
     "scaler_lines",
     "mlp_layers",
+    "alert_messages",
+    "live_outputs",
 ]
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same
-from sluice.plans import logs, messages, outputs, readings, streams
+from sluice.plans import delivery, logs, messages, outputs, readings, streams
 
 CASES = {
     "keyed_random_split": (readings.keyed_random_split, readings.KEYED_RANDOM_SPLIT_SQL),
@@ -29,6 +29,8 @@ CASES = {
     "batch_log_consistency": (logs.batch_log_consistency, logs.BATCH_LOG_CONSISTENCY_SQL),
     "run_lineage": (logs.run_lineage, logs.RUN_LINEAGE_SQL),
     "batch_log_gaps": (logs.batch_log_gaps, logs.BATCH_LOG_GAPS_SQL),
+    "audit_delivery": (delivery.audit_delivery, delivery.AUDIT_DELIVERY_SQL),
+    "alert_delay": (delivery.alert_delay, delivery.ALERT_DELAY_SQL),
     "late_messages": (messages.late_messages, messages.LATE_MESSAGES_SQL),
     "dedupe_replayed_messages": (messages.dedupe_replayed_messages, messages.DEDUPE_REPLAYED_MESSAGES_SQL),
     "decode_messages": (messages.decode_messages, messages.DECODE_MESSAGES_SQL),
