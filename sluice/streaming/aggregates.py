@@ -51,3 +51,13 @@ def run_closing(aggregated: DataFrame, path: str, checkpoint: str, available_now
     than the watermark are not counted here; the update-mode table keeps the
     exact counts."""
     return run_stream(aggregated, AppendUpdates(path), checkpoint, available_now=available_now, output_mode="append")
+
+
+#: Batch id of what a sink gets after its stream has ended.
+LAST_BATCH = (1 << 31) - 1
+
+
+def complete_sink(rows: DataFrame, path: str) -> None:
+    """Add to the sink at ``path`` those of ``rows`` that its stream has not written."""
+    written = rows.sparkSession.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(path)
+    AppendUpdates(path)(rows.join(written, rows.columns, "left_anti"), LAST_BATCH)
