@@ -20,20 +20,17 @@ from sluice.streaming.runner import run_stream
 class AppendUpdates:
     """``foreachBatch`` handler writing a batch's changed groups to ``path/batch=<id>``."""
 
-    def __init__(self, path: str, also: list[tuple[str, object]] | None = None):
+    def __init__(self, path: str):
         self.path = path
-        self.also = also or []
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        for path, condition in self.also:
-            batch.where(condition).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def run_updating(aggregated: DataFrame, folder: str, also: list[tuple[str, object]] | None = None, available_now: bool = True):
+def run_updating(aggregated: DataFrame, folder: str, trigger: str = "5 seconds", available_now: bool = True):
     """Run an aggregated stream in update mode, appending changed groups under ``folder/updates``."""
-    handler = AppendUpdates(f"{folder}/updates", [(f"{folder}/{name}", cond) for name, cond in (also or [])])
-    return run_stream(aggregated, handler, f"{folder}/checkpoint", available_now=available_now, output_mode="update")
+    handler = AppendUpdates(f"{folder}/updates")
+    return run_stream(aggregated, handler, f"{folder}/checkpoint", trigger=trigger, available_now=available_now, output_mode="update")
 
 
 def current_result(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
@@ -44,13 +41,13 @@ def current_result(spark: SparkSession, folder: str, keys: list[str]) -> DataFra
     return latest.select(*keys, "_v.*")
 
 
-def run_closing(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+def run_closing(aggregated: DataFrame, path: str, checkpoint: str, trigger: str = "5 seconds", available_now: bool = True):
     """Run a watermarked aggregation in *append* mode: each group is written
     once, when the watermark passes the end of its window, so downstream
     consumers (an alert sink) see final windows as they close.  Rows later
     than the watermark are not counted here; the update-mode table keeps the
     exact counts."""
-    return run_stream(aggregated, AppendUpdates(path), checkpoint, available_now=available_now, output_mode="append")
+    return run_stream(aggregated, AppendUpdates(path), checkpoint, trigger=trigger, available_now=available_now, output_mode="append")
 
 
 #: Batch id of what a sink gets after its stream has ended.

@@ -1,154 +1,41 @@
-"""Dropping replayed payloads from a stream, with one hour of state.
+"""Dropping replayed payloads from a stream.
 
 A message is a repeat when another message of the same topic with the same
 payload bytes is earlier in (timestamp, partition, offset) order and at most
-``horizon`` before it.  Because messages may arrive late, a message first
-judged new can become a repeat when an earlier copy shows up afterwards, so
-decisions are emitted as they are made and *revised* later; the current
-result is each message's latest decision.  A repeat never turns back into
-a new message, so the final decision is the OR of all decisions.
-
-State lives in Spark's checkpointed state store, keyed by (topic, payload
-bucket): a bucket holds the recent positions of the payloads hashed to it,
-kept while they are within ``horizon + allowance`` of the newest message of
-the bucket.  Buckets are a fixed key space, so state never accumulates idle
-keys; a message arriving more than ``allowance`` late may not see an
-evicted earlier copy.  Work per batch is one vectorised pandas call
-per bucket, not one Python call per payload.
+an hour before it.  Cut broker time into hours: of the copies that share an
+hour, all but the first are repeats, and whether the first is one depends
+only on the last copy before that hour.  So a running minimum and maximum for
+each payload and hour decide every message, in whatever order messages and
+micro-batches arrive.  Copies are combined before they are shuffled; a
+payload that is sent all the time costs no more than a rare one.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from sluice.closures import ship_by_value
-from sluice.streaming.runner import run_stream
-
-# Payload buckets per topic.  A bucket keeps about (messages per second x
-# (horizon + allowance) / BUCKETS) positions, so raise it with the topic rate.
-BUCKETS = 1024
-
-DECISION_SCHEMA = T.StructType(
-    [
-        T.StructField("topic", T.StringType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts_us", T.LongType()),
-        T.StructField("repeat", T.BooleanType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("digest", T.ArrayType(T.StringType())),
-        T.StructField("ts_us", T.ArrayType(T.LongType())),
-        T.StructField("part", T.ArrayType(T.IntegerType())),
-        T.StructField("off", T.ArrayType(T.LongType())),
-        T.StructField("rep", T.ArrayType(T.BooleanType())),
-    ]
-)
-
-
-def mark_repeats(frame: pd.DataFrame, horizon_us: int) -> pd.Series:
-    """For rows of (digest, ts_us, part, off): True where the previous row of
-    the same digest in (ts, part, off) order is at most ``horizon_us`` earlier."""
-    order = frame.sort_values(["digest", "ts_us", "part", "off"], kind="mergesort")
-    same = order["digest"].eq(order["digest"].shift(1))
-    close = (order["ts_us"] - order["ts_us"].shift(1)) <= horizon_us
-    flags = (same & close).reindex(frame.index)
-    return flags.fillna(False).astype(bool)
 
+HORIZON = 3600
 
-def make_step(horizon_us: int, keep_us: int):
-    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        topic = key[0]
-        old = pd.DataFrame({"digest": [], "ts_us": [], "part": [], "off": [], "rep": []})
-        if state.exists:
-            d, ts, part, off, rep = state.get
-            old = pd.DataFrame({"digest": list(d), "ts_us": list(ts), "part": list(part), "off": list(off), "rep": list(rep)})
-        new = pd.concat(list(batches), ignore_index=True)
-        new = new.rename(columns={"partition": "part", "offset": "off"})[["digest", "ts_us", "part", "off"]]
-        new["rep"] = False
-        both = pd.concat([old.assign(is_new=False), new.assign(is_new=True)], ignore_index=True)
-        both["ts_us"] = both["ts_us"].astype(np.int64)
-        both["part"] = both["part"].astype(np.int32)
-        both["off"] = both["off"].astype(np.int64)
-        # a copy at the very same position is the same message, not an earlier one
-        both = both.drop_duplicates(subset=["digest", "ts_us", "part", "off"], keep="first").reset_index(drop=True)
-        flags = mark_repeats(both, horizon_us)
-        changed = both["is_new"] | (flags & ~both["rep"].astype(bool))
-        both["rep"] = both["rep"].astype(bool) | flags
-        out = both[changed]
-        kept = both[both["ts_us"] >= both["ts_us"].max() - keep_us]
-        state.update(
-            (
-                kept["digest"].tolist(),
-                kept["ts_us"].astype(np.int64).tolist(),
-                kept["part"].astype(int).tolist(),
-                kept["off"].astype(np.int64).tolist(),
-                kept["rep"].astype(bool).tolist(),
-            )
-        )
-        if len(out):
-            yield pd.DataFrame(
-                {
-                    "topic": topic,
-                    "partition": out["part"].astype(np.int32).to_numpy(),
-                    "offset": out["off"].astype(np.int64).to_numpy(),
-                    "ts_us": out["ts_us"].astype(np.int64).to_numpy(),
-                    "repeat": out["rep"].astype(bool).to_numpy(),
-                }
-            )
 
-    return step
+def payload_hours(messages: DataFrame, horizon: int = HORIZON, lateness: str | None = None) -> DataFrame:
+    """For each topic, payload and ``horizon`` seconds of broker time: the first message and the last time.
 
-
-def repeat_decisions(
-    messages: DataFrame, horizon_seconds: int = 3600, allowance_seconds: int = 3600, buckets: int = BUCKETS
-) -> DataFrame:
-    """Streaming decisions (topic, partition, offset, ts_us, repeat) for every
-    message with a payload, revised when late copies arrive."""
-    ship_by_value(sys.modules[__name__])
-    keyed = messages.where(F.col("value").isNotNull()).select(
-        "topic",
-        F.pmod(F.xxhash64("value"), F.lit(buckets)).alias("bucket"),
-        F.sha2(F.col("value"), 256).alias("digest"),
-        "partition",
-        "offset",
-        F.unix_micros("timestamp").alias("ts_us"),
-    )
-    horizon_us = horizon_seconds * 1_000_000
-    keep_us = (horizon_seconds + allowance_seconds) * 1_000_000
-    return keyed.groupBy("topic", "bucket").applyInPandasWithState(
-        make_step(horizon_us, keep_us), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    As a stream, these are updates of running state.  State is kept for good, so
+    that a copy counts however late it arrives; with ``lateness`` (such as
+    "2 hours") older state is let go and messages later than that are not counted."""
+    if lateness:
+        messages = messages.withWatermark("timestamp", lateness)
+    return (
+        messages.where(F.col("value").isNotNull())
+        .groupBy("topic", F.sha2("value", 256).alias("payload"), F.window("timestamp", f"{horizon} seconds").alias("hour"))
+        .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first"), F.max("timestamp").alias("last"))
     )
 
 
-class AppendDecisions:
-    def __init__(self, path: str):
-        self.path = path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-
-
-def dedupe_stream(
-    messages: DataFrame, decisions_path: str, checkpoint: str, available_now: bool = True, buckets: int = BUCKETS
-):
-    """Run the de-duplication stream, appending decisions under ``decisions_path``."""
-    decisions = repeat_decisions(messages, buckets=buckets)
-    return run_stream(decisions, AppendDecisions(decisions_path), checkpoint, available_now=available_now)
-
-
-def first_arrivals(decisions: DataFrame) -> DataFrame:
-    """Messages whose latest decision is 'not a repeat'."""
-    g = decisions.groupBy("topic", "partition", "offset").agg(F.max("repeat").alias("_rep"), F.min("ts_us").alias("ts_us"))
-    return g.where(~F.col("_rep")).select("topic", "partition", "offset", F.timestamp_micros("ts_us").alias("timestamp"))
+def first_arrivals(hours: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """The messages that are no repeats (topic, partition, offset, timestamp), from :func:`payload_hours`."""
+    before = F.lag("last").over(Window.partitionBy("topic", "payload").orderBy("hour"))
+    since = F.unix_micros("first.timestamp") - F.unix_micros(before)
+    new = hours.withColumn("new", before.isNull() | (since > horizon * 1_000_000)).where("new")
+    return new.select("topic", "first.partition", "first.offset", "first.timestamp")

@@ -50,5 +50,5 @@ class LandAndQuarantine:
             rows.unpersist()
 
 
-def land_stream(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True):
-    return run_stream(messages, LandAndQuarantine(table_path, quarantine_path), checkpoint, available_now=available_now)
+def land_stream(messages: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, trigger: str = "5 seconds", available_now: bool = True):
+    return run_stream(messages, LandAndQuarantine(table_path, quarantine_path), checkpoint, trigger=trigger, available_now=available_now)
