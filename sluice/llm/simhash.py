@@ -162,9 +162,10 @@ def links(prints: DataFrame, distance: int) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
-    """One row per row of ``docs``: ``key``, ``print`` (signed) and ``component``.
+    """One row per row of ``docs``: ``key``, ``print`` (signed), ``root`` and ``component``.
 
-    ``component`` is the smallest key that the text reaches over links.
+    ``root`` is the smallest fingerprint that the text reaches over links, and
+    ``component`` the smallest key.
     Null and empty texts have fingerprint zero and are linked like any other;
     rows with a null key take part, but name no component unless all of its
     rows lack a key, which makes it null.  Other columns are ignored."""
@@ -177,8 +178,8 @@ def near_duplicates(
         "root", F.coalesce("root", "print")
     )
     least = rooted.groupBy("root").agg(F.min("least").alias("component"))
-    component = materialize(rooted.join(least, "root").select("print", "component"), "fingerprint-components")
-    return prints.join(component, "print").select(F.col("key").alias(key), "print", "component")
+    component = materialize(rooted.join(least, "root").select("print", "root", "component"), "fingerprint-components")
+    return prints.join(component, "print").select(F.col("key").alias(key), "print", "root", "component")
 
 
 def drop_near_duplicates(
@@ -186,20 +187,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, that of the smallest key.
 
-    Rows that repeat a key count as one document and leave one row.  Rows
-    without a key can't be told apart by it and all stay."""
+    Rows that share a key may have different texts: each group is judged by
+    itself, and of several rows with its smallest key one stays, that of the
+    smallest fingerprint.  Rows without a key can't be told apart by it and
+    all stay."""
     found = near_duplicates(docs, key, text, shingle, distance)
-    losers = materialize(found.filter(F.col(key) != F.col("component")).select(key).distinct(), "near-duplicates")
-    repeats = materialize(
-        found.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key), "repeated-keys"
-    )
-    left = docs.join(losers, key, "left_anti").select(*docs.columns)
-    if repeats.isEmpty():
+    k, p, row = free_name(docs, "kept"), free_name(docs, "print"), free_name(docs, "row")
+    keys = found.filter(F.col(key).isNotNull()).select(F.col(key).alias(k), "print", "root", (F.col(key) == F.col("component")).alias("first"))
+    # Nearly all keys have one row, which the key alone tells to keep or to drop.
+    verdicts = keys.groupBy(k).agg(F.count(F.lit(1)).alias(row), F.bool_or("first").alias("first")).filter(f"not first or {row} > 1")
+    verdicts = materialize(verdicts, "near-duplicates")
+    left = docs.join(verdicts, F.col(key) == F.col(k), "left_anti")
+    repeated = verdicts.filter("first").select(k)
+    if repeated.isEmpty():
         return left
-    mark = free_name(docs, "row")
-    once = left.join(repeats, key, "left_semi").withColumn(mark, F.struct(*docs.columns))
-    once = once.groupBy(key).agg(F.first(mark).alias(mark)).select(f"{mark}.*")
-    return left.join(repeats, key, "left_anti").select(*docs.columns).unionByName(once)
+    repeated = keys.filter("first").join(repeated, k).groupBy(k, "root").agg(F.min("print").alias(p)).drop("root")
+    once = docs.join(repeated, F.col(key) == F.col(k)).filter(fingerprint_column(F.col(text), shingle) == F.col(p))
+    once = once.groupBy(k, p).agg(F.first(F.struct(*docs.columns)).alias(row)).select(f"{row}.*")
+    return left.unionByName(once)
 
 
 ship_by_value(sys.modules[__name__])

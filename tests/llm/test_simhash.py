@@ -59,6 +59,12 @@ def test_prints_and_components_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.filter("doc_id is not null").collect()) == sorted(set(want.values()))
 
 
+def test_rows_that_share_a_key_lose_no_group(spark):
+    rows = [(1, "one text"), (2, "one text"), (2, "another"), (3, "another"), (4, "third"), (4, "third"), (4, "fourth"), (5, "fifth")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, "one text"), (2, "another"), (4, "fourth"), (4, "third"), (5, "fifth")]
+
+
 @pytest.mark.parametrize("block", [16, 4096])
 def test_dense_groups_stay_connected_in_blocks(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
