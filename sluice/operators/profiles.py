@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sluice.functions.arith import ratio
+from sluice.session import materialize
 
 
 def _value(c: str) -> Column:
@@ -200,3 +201,40 @@ def population_stability(train: DataFrame, stream: DataFrame, columns: list[str]
         F.col("bins").cast("long").alias("bins"),
         "psi",
     )
+
+
+def stability_by_group(train: DataFrame, live: DataFrame, group: str, columns: list[str], eps: float = 1e-4) -> DataFrame:
+    """Population stability index of each column between ``train`` and every ``group`` of ``live``.
+
+    Bins end at the distinct exact deciles of ``train``.  Those come from counts
+    per value, so the window sees a column's distinct values and never its rows.
+    Only bin counts are shuffled on the side of ``live``."""
+    counts = unpivot_positions(train, columns).where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("position", "v").count()
+    at_or_below = F.sum("count").over(Window.partitionBy("position").orderBy("v"))
+    total = F.sum("count").over(Window.partitionBy("position"))
+    counts = materialize(counts.select("position", "v", "count", at_or_below.alias("below"), total.alias("total")), "value-counts")
+    deciles = F.array(*[F.min(F.when(F.col("below") * 10 >= F.col("total") * k, F.col("v"))) for k in range(1, 10)])
+    # One row per column.
+    edges = F.broadcast(materialize(counts.groupBy("position").agg(F.array_distinct(deciles).alias("edges")), "deciles"))
+    place = F.size(F.filter("edges", lambda edge: edge < F.col("v")))
+
+    def bins(n: Column) -> Column:
+        return F.array(*[F.coalesce(F.sum(F.when(F.col("bin") == b, n)), F.lit(0)) for b in range(10)])
+
+    expected = counts.join(edges, "position").withColumn("bin", place).groupBy("position").agg(bins(F.col("count")).alias("expected"))
+    items = F.array(*[F.struct(F.lit(i + 1).alias("position"), _value(c).alias("v")) for i, c in enumerate(columns)])
+    seen = live.select(group, F.inline(items)).join(edges, "position", "left")
+    seen = seen.withColumn("bin", F.when(F.col("v").isNotNull(), F.coalesce(place, F.lit(0))))
+    seen = seen.groupBy(group, "position").agg(F.count("v").alias("values"), bins(F.lit(1)).alias("seen"))
+
+    def share(n: Column, of: Column) -> Column:
+        return F.when(n == 0, F.lit(eps)).otherwise(n / of)
+
+    size = F.aggregate("expected", F.lit(0).cast("long"), lambda a, n: a + n)
+    terms = F.zip_with(
+        "seen", "expected", lambda s, e: (share(s, F.col("values")) - share(e, size)) * F.log(share(s, F.col("values")) / share(e, size))
+    )
+    psi = F.when((F.col("values") > 0) & F.col("expected").isNotNull(), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x))
+    return seen.join(F.broadcast(expected), "position", "left").select(
+        group, "position", F.element_at(F.array(*[F.lit(c) for c in columns]), F.col("position")).alias("feature"), "values", psi.alias("psi")
+    )

@@ -3,14 +3,16 @@ held-out readings or the input topic with them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.functions import codec
 from sluice.operators import training
 from sluice.plans.readings import eligible, keyed_train_test, readings
-from sluice.schema import FEATURES, LABEL
-from sluice.session import job_folder
+from sluice.schema import FEATURES, LABEL, READING_FIELDS
+from sluice.session import job_folder, materialize
 from sluice.sources.tables import read_table
 
 
@@ -72,6 +74,64 @@ def train_evaluate_gbt(spark: SparkSession, root: str) -> DataFrame:
     return _train_evaluate(spark, root, training.GBT)
 
 
+def evaluate_unseen_scenarios(spark: SparkSession, root: str, groups: int = 5) -> DataFrame:
+    """How well a random forest recognises attacks in scenarios it has not seen.
+
+    Scenarios fall into ``groups`` by their code; the readings of each group are
+    judged by a forest that learnt from the others, without the code itself."""
+    code = "Treat_ScenarioID"
+    features = [c for c in FEATURES if c != code]
+    df = eligible(readings(spark, root)).withColumn("group", F.pmod(F.floor(code), F.lit(groups)))
+    judged = []
+    for g in sorted(r.group for r in df.select("group").distinct().collect()):
+        model = training.fit(df.where(F.col("group") != g), training.RANDOM_FOREST, features)
+        judged.append(model.transform(df.where(F.col("group") == g)).select(F.col(code).alias("scenario"), LABEL, "prediction"))
+    rows = reduce(DataFrame.unionAll, judged) if judged else df.select(F.col(code).alias("scenario"), LABEL, F.lit(0.0).alias("prediction"))
+    attack, alarm = F.col(LABEL) == 1.0, F.col("prediction") == 1.0
+    return rows.groupBy("scenario").agg(
+        F.count_if(attack).alias("attacks"),
+        F.count_if(attack & alarm).alias("detected"),
+        F.count_if(~attack).alias("normals"),
+        F.count_if(~attack & alarm).alias("false_alarms"),
+        F.avg((F.col(LABEL) == F.col("prediction")).cast("double")).alias("accuracy"),
+    )
+
+
+def retrain_and_promote(spark: SparkSession, root: str, newest: str = "7 days") -> DataFrame:
+    """Retrain the detector with the labelled messages of the input topic and keep the better model.
+
+    The champion knows the labelled readings, the challenger also the messages
+    older than the ``newest`` ones, on which both are compared.  The folder's model
+    is the champion until a more accurate challenger replaces it."""
+    topic = read_table(spark, root, "reading_messages")
+    decoded = eligible(codec.decode_messages(topic, keep=["timestamp"]))
+    # Replayed readings count once, when they first came.
+    messages = decoded.groupBy(*READING_FIELDS).agg(F.min("timestamp").alias("timestamp"))
+    since = topic.agg((F.max("timestamp") - F.expr(f"interval {newest}")).alias("since"))
+    messages = materialize(messages.join(F.broadcast(since)).withColumn("new", F.col("timestamp") >= F.col("since")), "retrain-messages")
+    known, test = eligible(readings(spark, root)).select(*READING_FIELDS), messages.where("new")
+    folder = job_folder(spark, "retrain")
+    sides = {"champion": known, "challenger": known.unionAll(messages.where("not new").select(*READING_FIELDS))}
+    best, rows = None, []
+    for name, train in sides.items():
+        model = training.fit(train, training.GBT)
+        right, attack, alarm = F.col(LABEL) == F.col("prediction"), F.col(LABEL) == 1.0, F.col("prediction") == 1.0
+        found = model.transform(test).agg(
+            F.count(F.lit(1)).alias("test_rows"),
+            F.avg(right.cast("double")).alias("accuracy"),
+            F.avg(F.when(attack, alarm.cast("double"))).alias("detection_rate"),
+            F.avg(F.when(~attack, alarm.cast("double"))).alias("false_alarm_rate"),
+        ).first()
+        rows.append((name, train.count(), *found))
+        if best is None or (found.accuracy or 0.0) > (best[1] or 0.0):
+            best = name, found.accuracy
+            training.save_model(model, f"{folder}/model", overwrite=True)
+    schema = "model string, train_rows long, test_rows long, accuracy double, detection_rate double, false_alarm_rate double"
+    compared = spark.createDataFrame(rows, schema).withColumn("promoted", F.col("model") == best[0])
+    compared.write.parquet(f"{folder}/comparison")
+    return spark.read.parquet(f"{folder}/comparison")
+
+
 def score_messages_pretrained(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees fitted on all eligible readings score every
     decoded message; per topic, predicted class counts and accuracy over

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sluice.functions import codec
 from sluice.functions.arith import ratio
-from sluice.functions.features import complete_reading, feature_array, standardized_columns
+from sluice.functions.features import complete_reading, feature_array, select_features, standardized_columns
 from sluice.operators import profiles, scaling, splits, validation
 from sluice.schema import FEATURES, LABEL, READING_FIELDS, csv_reading_schema
 from sluice.session import job_folder
@@ -276,6 +276,27 @@ def stream_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     return profiles.mean_shift(readings(spark, root), m, FEATURES)
 
 
+def feature_drift_psi_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability index of every feature between the labelled
+    readings and each day (UTC) of the input topic: when did the live distribution move?"""
+    m = codec.decode_messages(read_table(spark, root, "reading_messages"), keep=["timestamp"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("timestamp") / 86_400).cast("int"))
+    return profiles.stability_by_group(readings(spark, root), m.withColumn("day", day), "day", FEATURES)
+
+
+def training_rows_from_csv(spark: SparkSession, path: str, report: str, label: str = LABEL, key: str = "reading_id") -> DataFrame:
+    """Training rows (key, label, features) of a headed CSV of unknown columns.
+
+    Types are inferred from all lines and written to ``report``, one row per
+    column.  The features are all columns but the label and the key, in file
+    order; an empty cell is null."""
+    table = csv_io.read_csv_inferred(spark, path)
+    columns = [(i + 1, name, kind) for i, (name, kind) in enumerate(table.dtypes)]
+    spark.createDataFrame(columns, "position int, column string, type string").coalesce(1).write.parquet(report)
+    features = F.array(*[F.col(c).cast("double") for c in select_features(table, label, (key,))])
+    return table.select(F.col(key).cast("long").alias(key), F.col(label).cast("double").alias(label), features.alias("features"))
+
+
 def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     """Population stability index of every feature between the labelled
     readings and the decoded input topic, over the training deciles.  Values
