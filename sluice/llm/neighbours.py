@@ -7,7 +7,8 @@ A hash table cuts several random projections into cells of equal width.  A
 query visits the bucket it falls into and then perturbed ones, in the order of
 the estimated chance that a near neighbour lies there, until those chances add
 up to ``TABLE_SUCCESS``.  Candidates of all tables are ranked by their exact
-inner product.
+inner product.  How near a neighbour is gets estimated from a sample; a query
+whose neighbours turn out to be farther away searches again for its own distance.
 """
 
 from __future__ import annotations
@@ -61,14 +62,14 @@ def bucket_of(sphere: np.ndarray, table: int) -> np.ndarray:
     return cells.sum(2) @ CELLS ** np.arange(PROJECTIONS)
 
 
-def chances(sphere: np.ndarray, table: int, similarity: float) -> np.ndarray:
-    """For each query and bucket, the chance that a point of this similarity lies there.
+def chances(sphere: np.ndarray, table: int, similarity: np.ndarray) -> np.ndarray:
+    """For each query and bucket, the chance that a point of the query's ``similarity`` lies there.
 
     On the sphere, a neighbour's projection is normal around ``similarity``
     times the query's."""
     directions, edges = projections(table, sphere.shape[1])
-    centre = similarity * (sphere @ directions)
-    spread = math.sqrt(max(1 - similarity**2, 1e-6)) * math.sqrt(2)
+    centre = similarity[:, None] * (sphere @ directions)
+    spread = np.sqrt(2 * np.maximum(1 - similarity**2, 1e-6))[:, None, None]
     below = 0.5 * (1 + _erf((edges[None, :, :] - centre[:, :, None]) / spread))
     ends = np.concatenate([np.zeros((*centre.shape, 1)), below, np.ones((*centre.shape, 1))], axis=2)
     cells = np.diff(ends, axis=2)
@@ -105,7 +106,7 @@ def _similarity(sample: pd.DataFrame, n: int, k: int) -> float:
     return float(np.clip(np.quantile(kth, 0.25), 0.0, 0.999))
 
 
-def _rank(points: pd.DataFrame, queries: pd.DataFrame, table: int, similarity: float, k: int) -> pd.DataFrame:
+def _rank(points: pd.DataFrame, queries: pd.DataFrame, table: int, k: int) -> pd.DataFrame:
     """The ``k`` best of the points whose buckets each query visits."""
     ids, vectors, bucket = points["id"].to_numpy(), _stack(points["vector"]), points["bucket"].to_numpy()
     largest = np.sqrt((vectors**2).sum(1)).max()
@@ -114,7 +115,7 @@ def _rank(points: pd.DataFrame, queries: pd.DataFrame, table: int, similarity: f
         part = queries.iloc[at : at + 256]
         own, wanted = part["id"].to_numpy(), _stack(part["vector"])
         lengths = part["norm"].to_numpy()
-        visited = chances(_on_sphere(wanted, lengths), table, similarity) >= part["least"].to_numpy()[:, None]
+        visited = chances(_on_sphere(wanted, lengths), table, part["similarity"].to_numpy()) >= part["least"].to_numpy()[:, None]
         rough = wanted @ vectors.T
         rough[~visited[:, bucket] | (own[:, None] == ids[None, :])] = -np.inf
         last = min(k, len(ids)) - 1
@@ -132,8 +133,11 @@ def _rank(points: pd.DataFrame, queries: pd.DataFrame, table: int, similarity: f
     return pd.concat(out)
 
 
-def _search(points: DataFrame, queries: DataFrame, similarity: float, success: float, k: int) -> DataFrame:
-    """(query_id, vec_id, score) of the best candidates of each group of buckets."""
+def _search(points: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """(query_id, vec_id, score) of the best candidates of each group of buckets.
+
+    Each query has the ``similarity`` of the neighbours that it looks for and
+    its chance of ``success`` in one table; 1 visits all buckets."""
     n = points.count()
     width = max(1, BUCKETS // max(1, n // POINTS))  # buckets of one group
 
@@ -149,18 +153,19 @@ def _search(points: DataFrame, queries: DataFrame, similarity: float, success: f
             for at in range(0, len(batch), 256):
                 part = batch.iloc[at : at + 256]
                 sphere = _on_sphere(_stack(part["vector"]), part["norm"].to_numpy())
+                similarity, success = part["similarity"].to_numpy(), part["success"].to_numpy()
                 for table in range(TABLES):
                     chance = chances(sphere, table, similarity)
                     ordered = -np.sort(-chance, axis=1)
-                    count = (np.cumsum(ordered, axis=1) < success).sum(1)
-                    least = ordered[np.arange(len(part)), np.minimum(count, BUCKETS - 1)] if success < 1 else np.zeros(len(part))
+                    count = (np.cumsum(ordered, axis=1) < success[:, None]).sum(1)
+                    least = np.where(success < 1, ordered[np.arange(len(part)), np.minimum(count, BUCKETS - 1)], 0.0)
                     groups = [np.unique(np.nonzero(c >= m)[0] // width) for c, m in zip(chance, least)]
-                    yield pd.DataFrame({"id": part["id"], "vector": part["vector"], "norm": part["norm"], "cell": table, "least": least, "parts": groups})
+                    yield part[["id", "vector", "norm", "similarity"]].assign(cell=table, least=least, parts=groups)
 
     stored = points.select("id", "vector", "scale").mapInPandas(hashed, "id long, vector array<double>, cell long, bucket long, part long")
     stored = materialize(stored, "hashed-vectors")
-    asked = queries.select("id", "vector", "norm").mapInPandas(
-        probed, "id long, vector array<double>, norm double, cell long, least double, parts array<long>"
+    asked = queries.select("id", "vector", "norm", "similarity", "success").mapInPandas(
+        probed, "id long, vector array<double>, norm double, similarity double, cell long, least double, parts array<long>"
     )
     asked = materialize(asked, "probes").withColumn("part", F.explode("parts")).drop("parts")
     # At most TABLES * BUCKETS groups.  Large ones are cut into blocks, and every block of queries meets every block of points.
@@ -175,10 +180,10 @@ def _search(points: DataFrame, queries: DataFrame, similarity: float, success: f
     def ranked(points: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if not len(points) or not len(queries):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _rank(points, queries, int(points["cell"].iloc[0]), similarity, k)
+        return _rank(points, queries, int(points["cell"].iloc[0]), k)
 
     keys = ["cell", "part", "p", "q"]
-    stored, asked = stored.select(*keys, "id", "vector", "bucket"), asked.select(*keys, "id", "vector", "norm", "least")
+    stored, asked = stored.select(*keys, "id", "vector", "bucket"), asked.select(*keys, "id", "vector", "norm", "similarity", "least")
     return stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(ranked, "query_id long, vec_id long, score double")
 
 
@@ -196,8 +201,10 @@ def nearest(
     candidate.  Equal scores go by the smaller key.  Vectors that are null,
     zero, or hold null or non-finite components take no part, nor do those
     of another length than most, nor rows without a key.  Rows that repeat a
-    key and vector count once.  A query that found fewer than ``k`` searches
-    all buckets, so it gets every candidate if there are no more."""
+    key and vector count once.  A query whose ``k``-th find is less similar than
+    most searches again for neighbours as far away as that.  One that found
+    fewer than ``k`` searches all buckets, so it gets every candidate if there
+    are no more."""
     rows = vectors.select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks")
     )
@@ -216,11 +223,19 @@ def nearest(
     n = length["count"]
     sample = points.orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
     similarity = _similarity(sample, n, k)
-    found = materialize(_best(_search(points, queries, similarity, success, k), k), "neighbours")
-    counts = found.groupBy(F.col("query_id").alias("id")).count().filter(F.col("count") >= min(k, n - 1))
-    short = materialize(queries.join(counts, "id", "left_anti").select(*queries.columns), "short-queries")
-    if not short.isEmpty():
-        found = _best(found.drop("rank").unionByName(_search(points, short, similarity, 1.0, k)), k)
+    queries = queries.withColumns({"similarity": F.lit(similarity), "success": F.lit(float(success))})
+    found = materialize(_best(_search(points, queries, k), k), "neighbours")
+    reached = found.groupBy(F.col("query_id").alias("id")).agg(F.count(F.lit(1)).alias("count"), F.min("score").alias("kth"))
+    # The k-th true neighbour is at least as near as the k-th found; the largest scale gives the least similarity it can have.
+    own = F.greatest(F.lit(0.0), F.col("kth") / F.col("norm") / F.col("widest"))
+    few = F.coalesce(F.col("count"), F.lit(0)) < min(k, n - 1)
+    again = queries.join(reached, "id", "left").crossJoin(F.broadcast(scales.agg(F.max("scale").alias("widest"))))
+    again = again.filter(few | (own < F.col("similarity"))).withColumns(
+        {"similarity": F.when(few, 0.0).otherwise(own), "success": F.when(few, 1.0).otherwise(F.col("success"))}
+    )
+    again = materialize(again.select(*queries.columns), "far-queries")
+    if not again.isEmpty():
+        found = _best(found.drop("rank").unionByName(_search(points, again, k)), k)
     return found.select("query_id", "rank", "vec_id", "score")
 
 

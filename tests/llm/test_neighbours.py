@@ -39,6 +39,20 @@ def test_recall_and_exact_scores(spark, spread):
     assert hits >= 0.9 * 20 * len(want)
 
 
+def test_scattered_vectors_among_clusters_find_theirs(spark):
+    random = np.random.default_rng(8)
+    clusters = np.repeat(random.standard_normal((80, 16)), 100, axis=0) + 0.05 * random.standard_normal((8000, 16))
+    data = np.concatenate([random.standard_normal((2000, 16)), clusters])
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(data)]
+    got = nearest(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 20 == 0).toPandas()
+    scores = data[::20] @ data.T
+    scores[np.arange(500), np.arange(0, 10_000, 20)] = -np.inf
+    best = np.argsort(-scores, axis=1)[:, :20]
+    hit = np.array([len(set(best[q // 20]) & set(own.vec_id)) / 20 for q, own in got.groupby("query_id")])
+    assert hit[:100].mean() >= 0.9 and hit[100:].mean() >= 0.9
+
+
 def test_few_vectors_are_all_returned(spark):
     rows = [(i, np.eye(16)[i % 16].tolist(), 0) for i in range(7)]
     got = nearest(spark.createDataFrame(rows, COLUMNS), F.col("vec_id") % 20 == 0).collect()
