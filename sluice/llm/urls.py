@@ -3,8 +3,10 @@
 Rules name a host and the start of a path.  The URLs that they allow and block
 also teach two character models, and a URL that no rule knows is judged by
 which model finds it likelier, per character.  The models are variable-order:
-a character is predicted from the longest context that was seen often enough,
-smoothed with the predictions of the shorter ones.
+a character is predicted from the longest context that was seen,
+smoothed with the predictions of the shorter ones.  The models grow with the
+table and stay in Spark: URLs are scored in groups, each with the contexts that
+occur in it.
 """
 
 from __future__ import annotations
@@ -25,8 +27,8 @@ from sluice.llm.frames import free_name, materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Longest context in characters, and characters that a URL may hold (for the flat distribution below all contexts).
 ORDER, ALPHABET = 5, 128
-#: Contexts with less than this share of all characters are left to shorter ones; it bounds a model's size.
-LEAST_SHARE = 1e-5
+#: Characters of the URLs that are scored together.
+GROUP = 250_000
 #: One URL in so many is kept from the models and sets the threshold.
 HELD_OUT = 5
 START = "\x02"
@@ -83,27 +85,53 @@ def _context_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["verdict", "context", "next", "n"])
 
 
-def train(labelled: DataFrame) -> dict[str, dict[str, dict[str, float]]]:
-    """A model per verdict from rows of (verdict, text): context -> next character -> log-probability.
-
-    Counts are taken over all rows and added up by Spark.  Probabilities are
-    smoothed by Witten and Bell's rule: a context gives to the shorter one as
-    much weight as it has seen different characters.  The key "" of a context
-    holds the log of that weight, for characters not seen there."""
+def train(labelled: DataFrame) -> DataFrame:
+    """What follows each context in rows of (verdict, text): (verdict, context, seen), ``seen`` with next characters and counts."""
     counts = labelled.mapInPandas(_context_counts, "verdict string, context string, next string, n long")
-    counts = materialize(counts.groupBy("verdict", "context", "next").agg(F.sum("n").alias("n")), "url-contexts")
-    seen = counts.groupBy("verdict", "context").agg(F.sum("n").alias("seen"))
-    totals = counts.filter("context = ''").groupBy("verdict").agg(F.sum("n").alias("total"))
-    often = seen.join(totals, "verdict").filter(F.col("seen") >= F.col("total") * LEAST_SHARE).select("verdict", "context")
-    # At most (ORDER + 1) / LEAST_SHARE contexts for each verdict.
-    found: dict[str, dict[str, dict[str, int]]] = {}
-    for r in counts.join(often, ["verdict", "context"]).toLocalIterator():
-        found.setdefault(r.verdict, {}).setdefault(r.context, {})[r.next] = r.n
-    return {verdict: smoothed(contexts) for verdict, contexts in found.items()}
+    counts = counts.groupBy("verdict", "context", "next").agg(F.sum("n").alias("n"))
+    seen = F.map_from_entries(F.collect_list(F.struct("next", "n")))
+    return materialize(counts.groupBy("verdict", "context").agg(seen.alias("seen")), "url-contexts")
+
+
+def _contexts_within(texts: pd.DataFrame) -> pd.DataFrame:
+    """Every context in a group of texts, once."""
+    found = set()
+    for text in texts["text"]:
+        padded = START * ORDER + text
+        found.update(padded[i - k : i] for i in range(ORDER, len(padded)) for k in range(ORDER + 1))
+    return pd.DataFrame({"part": texts["part"].iloc[0], "context": list(found)})
+
+
+def _score_group(texts: pd.DataFrame, contexts: pd.DataFrame) -> pd.DataFrame:
+    models: dict[str, dict[str, dict[str, int]]] = {"allow": {}, "block": {}}
+    for verdict, context, seen in zip(contexts["verdict"], contexts["context"], contexts["seen"]):
+        models[verdict][context] = dict(seen)
+    allow, block = smoothed(models["allow"]), smoothed(models["block"])
+    return pd.DataFrame({"text": texts["text"], "score": [log_ratio(allow, block, text) for text in texts["text"]]})
+
+
+def score_texts(texts: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(text, score) for every different text, by the contexts that :func:`train` found.
+
+    A context's smoothing needs only its own ends, and those occur wherever it
+    does, so a group's contexts give the same scores as the whole models."""
+    texts = materialize(texts.select("text").distinct(), "url-texts")
+    size = texts.agg(F.sum(F.char_length("text"))).first()[0] or 0
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("text", F.lit("part")), F.lit(size // GROUP + 1)))
+    within = texts.groupBy("part").applyInPandas(_contexts_within, "part long, context string")
+    known = within.join(contexts, "context")
+    return materialize(
+        texts.groupBy("part").cogroup(known.groupBy("part")).applyInPandas(_score_group, "text string, score double"), "url-scores"
+    )
 
 
 def smoothed(contexts: dict[str, dict[str, int]]) -> dict[str, dict[str, float]]:
-    """Log-probabilities of the counts, shorter contexts first."""
+    """Log-probabilities of the counts, shorter contexts first.
+
+    Probabilities are smoothed by Witten and Bell's rule: a context gives to
+    the shorter one as much weight as it has seen different characters.  The
+    key "" of a context holds the log of that weight, for characters not seen
+    there."""
     model: dict[str, dict[str, float]] = {}
     for context in sorted(contexts, key=len):
         counts = contexts[context]
@@ -177,21 +205,14 @@ def judge_urls(urls: DataFrame, rules: list[Rule], into: str = "judged", url: st
         read.filter(F.col(r).isNotNull()).select(F.col(r).verdict.alias("verdict"), F.col(t).alias("text")), "labelled-urls"
     )
     held = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
-    models = train(labelled.filter(~held))
-    if len(models) < 2:
-        score, limit = F.lit(None).cast("double"), 0.0
-    else:
-        shared = urls.sparkSession.sparkContext.broadcast((models["allow"], models["block"]))
-
-        @F.pandas_udf("double")
-        def scored(texts: pd.Series) -> pd.Series:
-            known = {text: log_ratio(*shared.value, text) for text in set(texts)}
-            return texts.map(known)
-
-        limit = threshold(labelled.filter(held).select("verdict", scored("text").alias("score")))
-        score = scored(F.col(t))
+    contexts = train(labelled.filter(~held))
     s = free_name(read, "score")
-    read = read.withColumn(s, score)
+    if contexts.filter("context = ''").count() < 2:
+        read, limit = read.withColumn(s, F.lit(None).cast("double")), 0.0
+    else:
+        scores = score_texts(read.select(F.col(t).alias("text")), contexts)
+        limit = threshold(labelled.filter(held).join(scores, "text").select("verdict", "score"))
+        read = read.join(scores.select(F.col("text").alias(t), F.col("score").alias(s)), t, "left")
     unknown = F.when(F.coalesce(F.col(s), F.lit(0.0)) < limit, "block").otherwise("allow")
     unknown = F.when(F.col(t) == "", "allow").otherwise(unknown)
     return read.select(

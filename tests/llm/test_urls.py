@@ -57,3 +57,14 @@ def test_nothing_to_learn_from(spark):
     rows = judge_urls(spark.createDataFrame([("x://a.net/b",), (None,)], "url string"), RULES).collect()
     assert [r.judged.verdict for r in rows] == ["allow", "allow"]
     assert judge_urls(spark.createDataFrame([], "url string"), RULES).count() == 0
+
+
+def test_rare_contexts_are_remembered_in_large_tables(spark):
+    rnd = random.Random(9)
+    # Made-up addresses: only three of the allowed ones hold the letters "qzxjk", in this order.
+    word = lambda: "".join(rnd.choice("abcde") for _ in range(400))
+    urls = [f"x://a.org/{word()}" for _ in range(1500)] + [f"x://a.com/de/{word()}" for _ in range(1500)]
+    urls += [f"x://a.org/qzxjk{i}" for i in range(3)] + ["x://a.net/qzxjk", "x://a.net/qjxkz"]
+    rows = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), RULES).filter("url like 'x://a.net/%'").collect()
+    score = {r.url[-5:]: r.judged.score for r in rows}
+    assert score["qzxjk"] > score["qjxkz"] + 0.3
