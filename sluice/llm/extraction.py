@@ -6,7 +6,8 @@ Tokens that occur equally often in every page of a host form an equivalence
 class; classes that most of the host's pages have, nested by their paths, are
 the template.  What the template leaves open are slots.  Menus, adverts,
 forms and the like are slots by their names; of the others, the slot that
-holds the article is kept.
+holds the article is kept.  A page's own article comes before a slot that is
+not marked as one, and no name discards what holds the only article.
 """
 
 from __future__ import annotations
@@ -49,6 +50,8 @@ ASIDE_WORDS = set(
     "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments cookie cookies footer form menu nav"
     " navbar navigation newsletter notice notices popup promo related respond reviews share sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Elements that are never the article's frame; a form can be.
+NEVER_AROUND = (ASIDE | {"header"}) - {"form"}
 ARTICLE_WORDS = {"article", "articlebody"}
 
 PLAIN, OUTSIDE, MAIN, ARTICLE, TEXT = range(5)
@@ -64,8 +67,10 @@ class Element:
     path: int
     role: int
     outside: bool
-    inside: bool
-    marked: bool
+    #: role of the slot and of the marked element around, or 0
+    inside: int
+    marked: int
+    start: int
 
 
 @dataclass
@@ -74,8 +79,10 @@ class Page:
 
     #: path -> [parent, role, occurrences, text, linked text]
     tokens: dict[int, list[int]] = field(default_factory=dict)
-    #: (template slot?, marked as article?, text) of every block
-    blocks: list[tuple[bool, bool, str]] = field(default_factory=list)
+    #: (role of the template slot, role as marked, text) of every block
+    blocks: list[tuple[int, int, str]] = field(default_factory=list)
+    #: characters of all blocks, the template's included
+    size: int = 0
 
 
 def _hash(*parts: object) -> int:
@@ -85,19 +92,29 @@ def _hash(*parts: object) -> int:
 def _role(name: str, attributes: str, within: list[Element]) -> tuple[str, int]:
     """Label and role of an element from its name, class, id and role."""
     words = [w for value in LABEL.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()) if w] if attributes else []
-    if name in ASIDE or not ASIDE_WORDS.isdisjoint(words) or (name == "header" or "header" in words) and not within[-1].marked:
+    if name in ("html", "body", "main"):
+        role = MAIN if name == "main" or "main" in words else PLAIN
+        role = role if ARTICLE_WORDS.isdisjoint(words) else ARTICLE
+    elif name in ASIDE or not ASIDE_WORDS.isdisjoint(words) or (name == "header" or "header" in words) and not within[-1].marked:
         role = OUTSIDE
     elif name == "article" or not ARTICLE_WORDS.isdisjoint(words):
         role = ARTICLE
     else:
-        role = MAIN if name == "main" or "main" in words else PLAIN
+        role = MAIN if "main" in words else PLAIN
     return " ".join([name, *words]), role
 
 
-def read_page(source: str, slots: frozenset[int] = frozenset(), template_texts: frozenset[int] = frozenset()) -> Page:
-    """Tokens and blocks of a page; ``slots`` and ``template_texts`` come from its host's template."""
+def read_page(
+    source: str, slots: frozenset[int] = frozenset(), template_texts: frozenset[int] = frozenset(), frames: frozenset[int] = frozenset()
+) -> Page:
+    """Tokens and blocks of a page; ``slots`` and ``template_texts`` come from its host's template.
+
+    Elements that begin at ``frames`` are kept whatever their names.  Where
+    the only article was discarded, the page is read again with the elements
+    around it as frames."""
     page = Page()
-    stack = [Element("", 0, PLAIN, False, 0 in slots, False)]
+    stack = [Element("", 0, PLAIN, False, int(0 in slots), 0, -1)]
+    around: set[int] = set()
     piece: list[str] = []
     linked, at = False, 0
 
@@ -107,6 +124,7 @@ def read_page(source: str, slots: frozenset[int] = frozenset(), template_texts:
         top = stack[-1]
         if not text or top.outside:
             return
+        page.size += len(text)
         token = _hash(top.path, text)
         if token not in template_texts:
             page.blocks.append((top.inside, top.marked, text))
@@ -141,14 +159,25 @@ def read_page(source: str, slots: frozenset[int] = frozenset(), template_texts:
             continue
         label, role = _role(name, tag["attributes"], stack)
         top = stack[-1]
+        if role == OUTSIDE and tag.start() in frames:
+            role = ARTICLE if name == "article" else PLAIN
+        elif name in ("article", "main") and (top.outside or role == OUTSIDE):
+            discarded = [e for e in stack if e.role == OUTSIDE]
+            if all(e.name != "article" for e in stack) and all(e.name not in NEVER_AROUND for e in discarded):
+                around.update([e.start for e in discarded], [tag.start()] if role == OUTSIDE else [])
         path = _hash(top.path, label)
         if not top.outside:
             page.tokens.setdefault(path, [top.path, role, 0, 0, 0])[2] += 1
-        marked = top.marked or role in (MAIN, ARTICLE)
-        stack.append(Element(name, path, role, top.outside or role == OUTSIDE, top.inside or path in slots, marked))
+        mark = role if role in (MAIN, ARTICLE) else 0
+        inside = max(top.inside, mark or 1) if path in slots else top.inside
+        stack.append(Element(name, path, role, top.outside or role == OUTSIDE, inside, max(top.marked, mark), tag.start()))
     if at < len(source) and not stack[-1].outside:
         piece.append(html.unescape(source[at:]))
     finish_block()
+    if around and not frames and all(t[1] != ARTICLE for t in page.tokens.values()):
+        again = read_page(source, slots, template_texts, frozenset(around))
+        if again.size > 2 * page.size:
+            return again
     if any(t[1] in (MAIN, ARTICLE) for t in page.tokens.values()):
         page.tokens = {k: t for k, t in page.tokens.items() if t[1] != TEXT}
     return page
@@ -157,15 +186,19 @@ def read_page(source: str, slots: frozenset[int] = frozenset(), template_texts:
 def page_text(source: str | None, slots: np.ndarray | None, template_texts: np.ndarray | None) -> str:
     """Blocks of the article, one per line.
 
-    A page that lacks its host's slot has what it marks as article itself, or
-    else all that is not named as something else."""
+    A page that lacks its host's article has what it marks as article itself,
+    then what is in an unmarked slot, or else all that is not named as
+    something else."""
     if not source:
         return ""
     known = lambda x: frozenset() if x is None else frozenset(map(int, x))
     blocks = read_page(source, known(slots), known(template_texts)).blocks
-    for kept in ([t for inside, _, t in blocks if inside], [t for _, marked, t in blocks if marked]):
-        if kept:
-            return "\n".join(kept)
+    for role in (ARTICLE, MAIN):
+        for kept in ([t for inside, _, t in blocks if inside == role], [t for _, marked, t in blocks if marked == role]):
+            if kept:
+                return "\n".join(kept)
+    if kept := [t for inside, _, t in blocks if inside]:
+        return "\n".join(kept)
     return "\n".join(t for _, _, t in blocks)
 
 

@@ -45,3 +45,22 @@ def test_repeated_article_text_is_kept(spark):
     same = "<nav>menu</nav><article><p>The same text everywhere</p></article>"
     pages = spark.createDataFrame([(i, "http://a.example/", same + f"<footer>{i}</footer>") for i in range(30)], "page_id long, url string, html string")
     assert {r.text for r in extract_text(pages).collect()} == {"The same text everywhere"}
+
+
+def test_own_article_wins_over_an_unmarked_slot(spark):
+    # Made-up pages of three sections, whose body class differs.
+    rows = [(i, "http://a.example/", f"<html><body class=s{'xyz'[i % 3]}><div>Offer {i}</div><article><p>Text {i}</p></article></body>") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: f"Text {i}" for i in range(30)}
+
+
+def test_names_do_not_discard_what_holds_the_article():
+    article = "<article><p>A text of some length</p><div class=share>Share</div></article>"
+    for page in (
+        f"<body class='no-sidebar'><nav>Menu</nav>{article}</body>",
+        f"<body><form><nav>Menu</nav>{article}</form></body>",
+        f"<body><div class='has-sidebar'><div class=ad>Buy</div>{article}</div></body>",
+        "<body>" + article.replace("<article>", "<article class='post has-comments'>") + "<footer>Site</footer></body>",
+        f"<body>{article}<div class=related><article>Another text, which is longer than the page's own article</article></div></body>",
+    ):
+        assert page_text(page, None, None) == "A text of some length", page
