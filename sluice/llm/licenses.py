@@ -3,16 +3,26 @@
 A text is brought to a canonical form -- lower case, no punctuation, no
 copyright lines, one spelling for equivalent words -- and the digest of that
 form is looked up among those of the known texts.  The lines of a text are
-looked up like texts of their own, which finds licence notices in documents.
+looked up like texts of their own, which finds licence notices in documents, and
+so are runs of lines that begin like a known text and are as long.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Whole licence texts; a file is named by its SPDX identifier, and a word after that tells wordings apart.
+TEXTS = Path(__file__).with_name("license_texts")
+#: Where the terms of some licences end and advice on their use begins.
+END = "END OF TERMS AND CONDITIONS"
+#: Words by which the beginning of a known text is recognised.
+OPENING = 4
+
 #: Spellings that mean the same in a licence, applied to lower-case text.
 EQUIVALENT = {
     r"\blicence": "license",
@@ -26,6 +36,12 @@ EQUIVALENT = {
     r"&": " and ",
 }
 
+#: Lines that name a holder of rights, but not wrapped lines like "copyright notice" or clauses numbered (c).
+COPYRIGHT_LINE = (
+    r"(?m)^\W*(?:copyright\b(?!\W+(?:notices?|holders?|owners?|licen[cs]es?|laws?|and|or|in|on|to|is|as|for|of|interests?|treaty|statements?|ownership)\b)"
+    r"|©|\(c\)(?=[^\n]*\b(?:19|20)\d\d\b))[^\n]*$|^\W*all rights reserved\W*$"
+)
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
@@ -69,7 +85,7 @@ KNOWN = [
 def canonical(text: Column) -> Column:
     """Canonical form of a text, line by line: its words with single spaces."""
     text = F.lower(text)
-    text = F.regexp_replace(text, r"(?m)^\W*(?:copyright\b|©|\(c\))[^\n]*$|^\W*all rights reserved\W*$", "")
+    text = F.regexp_replace(text, COPYRIGHT_LINE, "")
     text = reduce(lambda t, rule: F.regexp_replace(t, *rule), EQUIVALENT.items(), text)
     text = F.regexp_replace(text, r"(?:[^\w\n.]|\.(?!\d))+", " ")
     return F.regexp_replace(text, r"(?m)^ | $", "")
@@ -80,18 +96,55 @@ def one_line(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The texts of :data:`KNOWN` as a table (license, text)."""
-    return spark.createDataFrame(KNOWN, "license string, text string")
+    """The texts of :data:`KNOWN` and :data:`TEXTS` as a table (license, text), with and without advice after the terms."""
+    rows = list(KNOWN)
+    for file in sorted(TEXTS.glob("*.txt")):
+        name, text = re.sub(r"(\.[a-z]+)?\.txt$", "", file.name), file.read_text(encoding="utf-8")
+        rows.append((name, text))
+        if END in text:
+            terms = text[: text.index(END)]
+            rows += [(name, terms), (name, terms + END)]
+    return spark.createDataFrame(rows, "license string, text string")
+
+
+def _runs(read: DataFrame, known: DataFrame) -> DataFrame:
+    """(key, line, license) for runs of several lines, but not all, of a text that are a known one."""
+    opening = lambda text: F.substring_index(text, " ", OPENING)
+    known = known.select(
+        opening("text").alias("opening"),
+        F.char_length("text").alias("length"),
+        F.size(F.split("text", " ")).alias("words"),
+        F.md5(F.col("text").cast("binary")).alias("digest"),
+        "license",
+    )
+    known = known.groupBy("opening", "length", "words", "digest").agg(F.min("license").alias("license"))
+    numbered = F.transform(F.split("canonical", "\n"), lambda part, i: F.struct((i + 1).alias("line"), part.alias("part")))
+    read = read.select("key", F.filter(numbered, lambda x: x.part != "").alias("lines"))
+    read = read.select("key", F.col("lines.line").alias("numbers"), F.col("lines.part").alias("parts"))
+    # Every line has a word at least, so as many lines hold the opening.
+    openings = F.transform("parts", lambda _, i: opening(F.concat_ws(" ", F.slice("parts", i + 1, OPENING))))
+    begun = read.select("key", "numbers", "parts", F.posexplode(openings).alias("i", "opening")).join(F.broadcast(known), "opening")
+    begun = begun.withColumn("rest", F.concat_ws("\n", F.slice("parts", F.col("i") + 1, F.col("words") + 1)))
+    run = F.substring("rest", F.lit(1), F.col("length"))
+    after = F.substring("rest", F.col("length") + 1, F.lit(1))
+    return begun.filter(
+        (F.md5(F.translate(run, "\n", " ").cast("binary")) == F.col("digest"))
+        & after.isin("", "\n")
+        & run.contains("\n")
+        & ((F.col("i") > 0) | (after != ""))
+    ).select("key", F.get("numbers", F.col("i")).alias("line"), "license")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(``key``, line, license) for every text or line of a text that is a known licence.
+    """(``key``, line, license) for every text, line or run of lines of a text that is a known licence.
 
-    ``line`` counts from 1 and is 0 where the text as a whole is the licence.
+    ``line`` counts from 1, is the first of a run, and is 0 where the text as a
+    whole is the licence.  Known texts within others are found as well.
     ``known`` has columns license and text; equal canonical texts with several
     names go by the first name.  Null and empty texts are no licence, repeated
     rows are found each, other columns are ignored."""
-    digests = known.select(F.md5(one_line(canonical(F.col("text"))).cast("binary")).alias("digest"), "license")
+    known = known.select(one_line(canonical(F.col("text"))).alias("text"), "license").filter("text != ''")
+    digests = known.select(F.md5(F.col("text").cast("binary")).alias("digest"), "license")
     digests = digests.groupBy("digest").agg(F.min("license").alias("license"))
     read = docs.select(F.col(key).alias("key"), canonical(F.col(text)).alias("canonical"))
     parts = F.concat(F.array(one_line(F.col("canonical"))), F.split("canonical", "\n"))
@@ -101,4 +154,5 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
         .select("key", "line", F.md5(F.col("part").cast("binary")).alias("digest"))
         .join(digests, "digest")
     )
+    found = found.select("key", "line", "license").unionByName(_runs(read, known))
     return found.select(F.col("key").alias(key), "line", "license")

@@ -1,4 +1,6 @@
-from sluice.llm.licenses import ISC, MIT, known_licenses, scan_licenses
+import textwrap
+
+from sluice.llm.licenses import ISC, MIT, TEXTS, known_licenses, scan_licenses
 
 
 def test_texts_and_lines_are_found_whatever_their_spelling(spark):
@@ -20,3 +22,13 @@ def test_texts_and_lines_are_found_whatever_their_spelling(spark):
     found = sorted(tuple(r) for r in scan_licenses(docs, known_licenses(spark)).collect())
     assert found == [(1, 0, "MIT"), (2, 2, "MIT"), (4, 0, "GPL-3.0"), (4, 1, "GPL-3.0"), (8, 0, "ISC"), (8, 0, "ISC")]
     assert scan_licenses(docs.limit(0), known_licenses(spark)).count() == 0
+
+
+def test_whole_texts_and_runs_of_lines_are_found(spark):
+    names = ["Apache-2.0", "GPL-3.0", "BSD-3-Clause", "BSD-2-Clause", "LGPL-2.1", "MPL-2.0"]
+    rows = [(i, (TEXTS / f"{name}.txt").read_text()) for i, name in enumerate(names)]
+    rows.append((10, "About this program\n\n" + textwrap.fill(MIT, 50) + "\nMore prose."))
+    rows.append((11, "About this program\n" + MIT + " More prose."))
+    found = {tuple(r) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).collect()}
+    assert {(i, name) for i, line, name in found if line == 0} == set(enumerate(names))
+    assert {r for r in found if r[0] >= 10} == {(10, 3, "MIT")}
