@@ -12,6 +12,9 @@ code generation and works on batch and streaming frames alike.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,17 +40,28 @@ def payload_text(value: Column | str = "value") -> Column:
     return col.cast("string")
 
 
-def _parsed(text: Column, fields: list[str]) -> Column:
-    """The reading as a struct, or null unless the text is exactly one JSON object.
+def parse_once(df: DataFrame, text: Column, schema: T.StructType, into: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``df`` with JSON text parsed into the struct column ``into``.
+
+    The struct is exploded from an array of one, because the optimizer copies a
+    plain column into every later filter and field that uses it, and each copy
+    would parse the text again."""
+    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE", **(options or {})})
+    return df.withColumn(into, F.explode(F.array(parsed)))
+
+
+def _parse(df: DataFrame, value: str, fields: list[str], into: str) -> DataFrame:
+    """``df`` with its payloads as readings: a struct, or null unless the text is exactly one JSON object.
 
     A parser that is given the text alone stops after its first object.  Inside
     an array inside an object, whatever else the text holds breaks the syntax
     or adds an element."""
     reading = T.StructType([T.StructField(c, T.DoubleType(), True) for c in fields])
     schema = T.StructType([T.StructField("o", T.ArrayType(reading), True)])
-    wrapped = F.concat(F.lit('{"o":['), text, F.lit("]}"))
-    found = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})["o"]
-    return F.when(F.size(found) == 1, F.get(found, 0))
+    wrapped = F.concat(F.lit('{"o":['), payload_text(value), F.lit("]}"))
+    found = F.col(into)["o"]
+    one = F.when(F.size(found) == 1, F.get(found, 0))
+    return parse_once(df, wrapped, schema, into, {"allowSingleQuotes": "false"}).withColumn(into, one)
 
 
 def _field(parsed: Column, text: Column, name: str) -> Column:
@@ -65,71 +79,49 @@ def _number_safe_text(text: Column) -> Column:
     return F.regexp_replace(text, r"(?<p>[:\[,]\s*)-?(?:NaN|Infinity)", "${p}0")
 
 
-def decode_columns(text: Column, fields: list[str] | None = None, nan_strings: bool = False) -> list[Column]:
-    """Decoded reading fields as a list of columns named after the fields.
-
-    With ``nan_strings`` the strings "NaN" and "Infinity" read as numbers, as
-    in JSON this library writes itself; input messages are decoded strictly."""
-    fields = fields or READING_FIELDS
-    parsed = _parsed(text, fields)
-    if nan_strings:
-        return [parsed[c].alias(c) for c in fields]
-    return [_field(parsed, text, c).alias(c) for c in fields]
-
-
 def decode_messages(
     df: DataFrame,
     value: str = "value",
     keep: list[str] | None = None,
     fields: list[str] | None = None,
     nan_strings: bool = False,
+    status: str | None = None,
 ) -> DataFrame:
     """Decode the JSON payload of every message into one double column per field.
 
     ``keep`` lists the columns carried through (default: every column but the
-    payload).  Rows are never dropped.
+    payload).  Rows are never dropped.  With ``nan_strings`` the strings "NaN"
+    and "Infinity" read as numbers, as in JSON this library writes itself;
+    input messages are decoded strictly.  ``status`` names a further column:
+    'ok' when all fields are numbers (NaN allowed), 'partial' with some of them
+    null, and 'broken' for a payload that is no JSON object, a null one included.
     """
     fields = fields or READING_FIELDS
     keep = keep if keep is not None else [c for c in df.columns if c != value]
-    text = payload_text(value)
-    return df.select(*[F.col(c) for c in keep], *decode_columns(text, fields, nan_strings))
-
-
-def status_column(text: Column, fields: list[str] | None = None) -> Column:
-    """'ok' when the payload is one JSON object whose fields all decode to
-    numbers (NaN allowed), 'partial' when it is an object with some of them
-    null, else 'broken' (a null payload included)."""
-    fields = fields or READING_FIELDS
-    parsed = _parsed(text, fields)
-    decoded = [_field(parsed, text, c) for c in fields]
-    all_numbers = F.lit(True)
-    for d in decoded:
-        all_numbers = all_numbers & d.isNotNull()
-    return (
-        F.when(parsed.isNull(), F.lit(BROKEN))
-        .when(all_numbers, F.lit(OK))
-        .otherwise(F.lit(PARTIAL))
-    )
-
-
-def failure_reason(text: Column, fields: list[str] | None = None) -> Column:
-    """First reason a payload fails to decode into a complete reading, or
+    parsed = _parse(df.select(*dict.fromkeys([value, *keep])), value, fields, "_reading")
+    reading = F.col("_reading")
+    decoded = [(reading[c] if nan_strings else _field(reading, payload_text(value), c)).alias(c) for c in fields]
+    if not status:
+        return parsed.select(*keep, *decoded)
+    complete = reduce(and_, [F.col(c).isNotNull() for c in fields])
+    judged = F.when(F.col("_broken"), BROKEN).when(complete, OK).otherwise(PARTIAL)
+    return parsed.select(*keep, *decoded, reading.isNull().alias("_broken")).select(*keep, *fields, judged.alias(status))
+
+
+def failure_reason(status: Column, text: Column, fields: list[str] | None = None) -> Column:
+    """First reason why a payload of this ``status`` is no complete reading, or
     null for a complete one: null_value, not_json, not_object, missing_field,
     wrong_type."""
     fields = fields or READING_FIELDS
     safe = _number_safe_text(text)
-    keys = F.json_object_keys(safe)
     whole = F.concat(F.lit('{"o":'), safe, F.lit("}"))  # text after a first value breaks this
-    missing = F.lit(False)
-    for c in fields:
-        missing = missing | ~F.array_contains(keys, F.lit(c))
-    status = status_column(text, fields)
+    present = F.size(F.array_intersect(F.json_object_keys(safe), F.array(*map(F.lit, fields))))
     return (
-        F.when(status == F.lit(OK), F.lit(None).cast("string"))
-        .when(text.isNull(), F.lit(NULL_VALUE))
-        .when(status == F.lit(BROKEN), F.when(F.try_parse_json(whole).isNull(), F.lit(NOT_JSON)).otherwise(F.lit(NOT_OBJECT)))
-        .when(missing, F.lit(MISSING_FIELD))
-        .otherwise(F.lit(WRONG_TYPE))
+        F.when(status == OK, F.lit(None).cast("string"))
+        .when(text.isNull(), NULL_VALUE)
+        .when(status == BROKEN, F.when(F.try_parse_json(whole).isNull(), NOT_JSON).otherwise(NOT_OBJECT))
+        .when(present < len(fields), MISSING_FIELD)
+        .otherwise(WRONG_TYPE)
     )
 
 

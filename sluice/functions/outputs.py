@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.codec import parse_once
 from sluice.schema import READING_FIELDS, SCORED_JSON
 
 
@@ -19,10 +20,9 @@ def parse_outputs(df: DataFrame, value: str = "value", keep: list[str] | None =
     ``p`` (the attack probability, null without a probability vector) and
     ``has_probability``."""
     keep = keep if keep is not None else [c for c in df.columns if c != value]
-    # With an option given, the optimizer keeps this one parse instead of one per field.
-    parsed = F.from_json(F.col(value), SCORED_JSON, {"mode": "PERMISSIVE"})
+    parsed = F.col("_scored")
     prob = parsed["probability"]
-    return df.select(
+    return parse_once(df, F.col(value), SCORED_JSON, "_scored").select(
         *[F.col(c) for c in keep],
         *[parsed[c].alias(c) for c in READING_FIELDS],
         parsed["prediction"].alias("prediction"),

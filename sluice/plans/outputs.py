@@ -15,6 +15,7 @@ from sluice.operators import evaluation
 from sluice.operators.asof import latest_before
 from sluice.operators.ranks import nearest_rank
 from sluice.schema import ANOMALY_SINK, NORMAL_SINK, READING_FIELDS
+from sluice.session import materialize
 from sluice.sources.tables import read_table
 
 THRESHOLDS = [k / 20 for k in range(1, 20)]
@@ -282,20 +283,30 @@ def prediction_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def match_keys(rows: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, time ``t`` and a digest ``reading`` that is equal for equal readings.
+
+    Rows without any value get digests of their own: they match nothing, and
+    together they would overload one task."""
+    has_values = F.coalesce(*READING_FIELDS).isNotNull()
+    told = F.when(has_values, F.to_json(F.struct(*READING_FIELDS))).otherwise(F.concat_ws("/", "partition", "offset", *keep))
+    digest = F.sha2(told, 256)
+    return rows.select(*keep, F.col("timestamp").alias("t"), digest.alias("reading"), has_values.alias("has_values"))
+
+
 def end_to_end_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per run: outputs matched to the input message they came from, and the
     time from broker arrival on the run's source topic to the routed output.
 
     An output is matched to the latest message on the run's source topic with
-    the same reading that arrived no later than the output."""
+    the same reading that arrived no later than the output.  Without a single
+    value there is no telling which message an output came from, so broken
+    messages match nothing."""
     reg = runs(spark, root).select("run_id", F.col("source_topic").alias("src"))
-    o = outputs(spark, root).join(reg, "run_id")
-    probes = o.select("run_id", F.col("src"), F.struct(*READING_FIELDS).alias("reading"), F.col("timestamp").alias("t"))
-    probes = probes.withColumn("_k", F.xxhash64("src", "reading"))
-    m = codec.decode_messages(read_table(spark, root, "reading_messages"), keep=["topic", "timestamp"])
-    events = m.select(F.col("topic").alias("src"), F.struct(*READING_FIELDS).alias("reading"), F.col("timestamp").alias("t"))
-    events = events.withColumn("_k", F.xxhash64("src", "reading"))
-    matched = latest_before(events, probes, ["_k", "src", "reading"], "t", "arrived")
+    o = materialize(match_keys(outputs(spark, root).join(reg, "run_id"), ["run_id", "src"]), "latency-outputs")
+    m = codec.decode_messages(read_table(spark, root, "reading_messages"), keep=["topic", "partition", "offset", "timestamp"])
+    m = materialize(match_keys(m.withColumnRenamed("topic", "src"), ["src"]).where("has_values"), "latency-messages")
+    matched = latest_before(m.drop("has_values"), o.drop("has_values"), ["reading", "src"], "t", "arrived")
     # whole milliseconds: the percentile window then spans at most (largest latency) distinct values per run
     lat = F.floor((F.unix_micros("t") - F.unix_micros("arrived")) / F.lit(1000)).cast("long").alias("latency_ms")
     per = matched.select("run_id", lat)

@@ -21,15 +21,8 @@ from sluice.streaming.runner import run_stream
 
 def landed_rows(messages: DataFrame) -> DataFrame:
     """Decoded rows with status and raw text, one per message."""
-    text = codec.payload_text(F.col("value"))
-    status = codec.status_column(text)
-    return messages.select(
-        *MESSAGE_KEY,
-        "timestamp",
-        *codec.decode_columns(text),
-        status.alias("status"),
-        F.when(status != F.lit(codec.OK), text).alias("raw"),
-    )
+    decoded = codec.decode_messages(messages, keep=[*MESSAGE_KEY, "timestamp", "value"], status="status")
+    return decoded.withColumn("raw", F.when(F.col("status") != codec.OK, codec.payload_text())).drop("value")
 
 
 class LandAndQuarantine:

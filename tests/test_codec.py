@@ -36,11 +36,8 @@ def _frame(spark):
 
 
 def test_decode_status_and_reason(spark):
-    df = _frame(spark)
-    text = F.col("value")
-    out = df.select(
-        "value", *codec.decode_columns(text, FIELDS), codec.status_column(text, FIELDS).alias("s"), codec.failure_reason(text, FIELDS).alias("r")
-    ).collect()
+    decoded = codec.decode_messages(_frame(spark), keep=["value"], fields=FIELDS, status="s")
+    out = decoded.withColumn("r", codec.failure_reason(F.col("s"), F.col("value"), FIELDS)).collect()
     got = {r["value"]: r for r in out}
     for value, a, b, status, reason in CASES:
         r = got[value]
@@ -53,6 +50,12 @@ def test_decode_status_and_reason(spark):
         assert r["r"] == reason, value
 
 
+def test_each_payload_is_parsed_once(spark):
+    decoded = codec.decode_messages(spark.createDataFrame([(1, "{}")], "k long, value string"))
+    for df in (decoded, decoded.where(F.col("label") > F.col("Dam_Level")), decoded.groupBy("label").count()):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
 def test_no_message_dropped(spark):
     df = _frame(spark)
     assert codec.decode_messages(df, fields=FIELDS).count() == len(CASES)

@@ -25,12 +25,9 @@ CASES = {
 
 @pytest.mark.parametrize("payload", CASES)
 def test_payload(spark, payload):
-    text = F.col("t")
-    row = spark.createDataFrame([(payload,)], "t string").select(
-        codec.failure_reason(text, FIELDS).alias("reason"),
-        codec.status_column(text, FIELDS).alias("status"),
-        *codec.decode_columns(text, FIELDS),
-    ).first()
+    payloads = spark.createDataFrame([(payload,)], "t string")
+    decoded = codec.decode_messages(payloads, "t", ["t"], FIELDS, status="status")
+    row = decoded.withColumn("reason", codec.failure_reason(F.col("status"), F.col("t"), FIELDS)).first()
     reason, fields = CASES[payload]
     assert (row.reason, (row.a, row.b)) == (reason, fields)
     broken = reason in (codec.NOT_JSON, codec.NOT_OBJECT)
