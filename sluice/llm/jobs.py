@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.clusters import cluster_vectors, whole_components
 from sluice.llm.extraction import extract_text
 from sluice.llm.hosts import judge_documents
 from sluice.llm.licenses import known_licenses, scan_licenses
@@ -93,6 +94,12 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every 64-dimensional vector, after three rounds from 16 vectors."""
+    whole = whole_components(F.col("embedding"), 64, 64)
+    return cluster_vectors(read_table(spark, root, "embeddings").select("vec_id", whole.alias("whole")), "vec_id", "whole", 64)
+
+
 def extract_page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The article of every page, without its surroundings."""
     texts = extract_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
