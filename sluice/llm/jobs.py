@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.llm.clusters import cluster_vectors, whole_components
 from sluice.llm.extraction import extract_text
 from sluice.llm.hosts import judge_documents
+from sluice.llm.language import score_texts
 from sluice.llm.licenses import known_licenses, scan_licenses
 from sluice.llm.mixing import plan_mix
 from sluice.llm.neighbours import nearest
@@ -94,6 +95,13 @@ def search_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def score_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's log probability under a model that learns from about four fifths of them."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5
+    scored = score_texts(read_table(spark, root, "documents"), F.coalesce(fold != 1, F.lit(True)))
+    return scored.withColumn("held_out", ~F.col("learnt")).drop("learnt")
+
+
 def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The cluster of every 64-dimensional vector, after three rounds from 16 vectors."""
     whole = whole_components(F.col("embedding"), 64, 64)
