@@ -9,7 +9,7 @@ words count in the corpus by the documents that they come from.  Seats are drawn
 by Gibbs sampling: in each sweep all customers choose again, given how the
 others sat before.  Predictive probabilities are averaged over the sweeps.
 
-Documents are handled in chunks of about two million words.  Only counts of a
+Documents are handled in chunks of about a million words.  Only counts of a
 chunk's different words leave it, which are far fewer than its words; every
 word of the corpus has its place in the table of counts, however rare.
 """
@@ -31,7 +31,7 @@ from sluice.closures import ship_by_value
 from sluice.llm.frames import materialize
 
 #: Words of a chunk, beyond which it is full.
-CHUNK = 1 << 21
+CHUNK = 1 << 20
 #: Discount and strength of the restaurants of one word's followers, of a document, and of the corpus.
 FOLLOWERS, DOCUMENT, CORPUS = (0.9, 1.0), (0.8, 200.0), (0.8, 1.0)
 #: Sweeps over a chunk, of which the first is not used, and over the corpus restaurant.
@@ -43,9 +43,9 @@ class Grouping:
     """Running sums over the earlier members of each group."""
 
     def __init__(self, group: np.ndarray):
-        self.order = np.argsort(group, kind="stable")
+        self.order = np.argsort(group, kind="stable").astype(np.int32)
         self.start = np.diff(group[self.order], prepend=-1) != 0
-        self.first = np.maximum.accumulate(np.where(self.start, np.arange(len(group)), 0))
+        self.first = np.maximum.accumulate(np.where(self.start, np.arange(len(group), dtype=np.int32), np.int32(0)))
 
     def before(self, values: np.ndarray) -> np.ndarray:
         ordered = values[self.order].astype(np.int32)
