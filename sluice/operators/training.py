@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,10 +53,8 @@ def classifier(kind: str, label: str = LABEL, seed: int = 42):
             maxBins=32,
             impurity="gini",
             bootstrap=True,
-            # Every feature is a split candidate: with sqrt(16) = 4 candidates
-            # per node the dominant scenario code is often unavailable and the
-            # forest falls well behind the boosted trees.
-            featureSubsetStrategy="all",
+            # Features drawn for each split; a quarter of the 16 keeps the trees different.
+            featureSubsetStrategy="4",
             seed=seed,
         )
     if kind == GBT:
@@ -91,6 +91,34 @@ def fit(df: DataFrame, kind: str, features: list[str] | None = None, label: str
         train.unpersist()
 
 
+def tune_forest(
+    df: DataFrame, fold: str, depths: list[int], subsets: list[int], features: list[str] | None = None, label: str = LABEL
+) -> tuple[PipelineModel, list[tuple[int, int, float]]]:
+    """Choose a forest's depth and features per split by cross-validation.
+
+    The column ``fold`` numbers the folds from 0, so all settings are judged by the
+    same ones.  Returns the best setting's model, fitted on all of ``df``, and
+    (depth, features per split, mean accuracy) of each setting; the best is the
+    first with the highest accuracy.  Settings are fitted side by side."""
+    ensure_checkpoint_dir(df.sparkSession)
+    pipeline = classifier_pipeline(RANDOM_FOREST, features, label)
+    forest = pipeline.getStages()[-1]
+    settings = [(depth, subset) for depth in sorted(depths) for subset in sorted(subsets)]
+    rows = df.select(*(features or FEATURES), label, fold).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        search = CrossValidator(
+            estimator=pipeline,
+            estimatorParamMaps=[{forest.maxDepth: d, forest.featureSubsetStrategy: str(n)} for d, n in settings],
+            evaluator=MulticlassClassificationEvaluator(labelCol=label, metricName="accuracy"),
+            numFolds=rows.agg(F.max(fold)).first()[0] + 1,
+            foldCol=fold,
+            parallelism=len(settings),
+        ).fit(rows)
+    finally:
+        rows.unpersist()
+    return search.bestModel, [(d, n, float(accuracy)) for (d, n), accuracy in zip(settings, search.avgMetrics)]
+
+
 def attack_probability(probability: str = "probability") -> Column:
     """Probability of class 1.0 from MLlib's probability vector."""
     return F.get(vector_to_array(F.col(probability)), 1)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sluice.functions import codec
 from sluice.operators import training
+from sluice.operators.importance import permutation_losses
+from sluice.operators.splits import key_hash
 from sluice.plans.readings import eligible, keyed_train_test, readings
 from sluice.schema import FEATURES, LABEL, READING_FIELDS
 from sluice.session import job_folder, materialize
@@ -37,6 +39,30 @@ def train_gbt(spark: SparkSession, root: str) -> DataFrame:
     return _train_predict(spark, root, training.GBT)
 
 
+def tune_random_forest(spark: SparkSession, root: str, folds: int = 3) -> DataFrame:
+    """Choose the forest's depth and features per split by cross-validation on the training side.
+
+    The best setting is fitted again on all training rows, saved, and alone
+    judged on the test side, which takes no part in the choice."""
+    train, test = keyed_train_test(spark, root)
+    # The end of the hash, since its beginning decides between training and test.
+    drawn = F.conv(F.substring(key_hash("reading_id"), -8, 8), 16, 10).cast("long")
+    model, settings = training.tune_forest(train.withColumn("fold", (drawn % folds).cast("int")), "fold", [5, 10], [4, len(FEATURES)])
+    training.save_model(model, job_folder(spark, "tuned-forest") + "/model", overwrite=True)
+    right = (F.col("prediction") == F.col(LABEL)).cast("double")
+    accuracy = model.transform(test).agg(F.avg(right)).first()[0]
+    best = max(settings, key=lambda s: s[-1])
+    rows = [(*s, s is best, accuracy if s is best else None) for s in settings]
+    schema = "depth int, features_per_split int, cv_accuracy double, chosen boolean, test_accuracy double"
+    return spark.createDataFrame(rows, schema)
+
+
+def rank_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """The features by how much accuracy the boosted trees lose when a feature's test values are shuffled."""
+    train, test = keyed_train_test(spark, root)
+    return permutation_losses(training.fit(train, training.GBT), test, "reading_id", FEATURES, LABEL)
+
+
 def save_load_model_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Fit a random forest, save it (overwriting), load it back and score the
     test side with both: the two predictions must agree on every row."""
