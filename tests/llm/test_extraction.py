@@ -1,4 +1,5 @@
 import random
+import time
 
 from sluice.llm.extraction import extract_text, page_text
 
@@ -64,3 +65,26 @@ def test_names_do_not_discard_what_holds_the_article():
         f"<body>{article}<div class=related><article>Another text, which is longer than the page's own article</article></div></body>",
     ):
         assert page_text(page, None, None) == "A text of some length", page
+
+
+def test_damaged_pages_take_linear_time():
+    started = time.monotonic()
+    for damaged in ("<a ", "<a href='x", '<p title="', "<div>", "<!-- ", "<script>", "</div><b>", "<svg-icon ", "<p><q a=\"b\" ", "<aside><main>"):
+        page_text(damaged * (1_000_000 // len(damaged)), None, None)
+    assert time.monotonic() - started < 60
+    assert page_text("<p>a < b and <b", None, None) == "a < b and <b"
+
+
+def test_text_after_vector_graphics_and_in_blocks_with_common_words():
+    page = "<article><p>A</p><svg class=i /><p>B</p><svg-icon name=x></svg-icon><title-x>C</title-x><svg><text>no</text></svg>"
+    page += "<div class='share-price'>D</div><div class=form-factor>E</div><p id=related-work>F</p><div class='share-buttons'>no</div></article>"
+    assert page_text(page, None, None) == "A\nB\nC\nD\nE\nF"
+    assert page_text("<main><div class=widget>All there is</div></main>", None, None) == "All there is"
+
+
+def test_notice_inside_every_article_belongs_to_the_template(spark):
+    rnd = random.Random(4)
+    texts = {i: prose(rnd, 30) for i in range(20)}
+    rows = [(i, "http://a.example/", f"<body><article><p>{t}</p><p>Call us today</p></article></body>") for i, t in texts.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == texts
