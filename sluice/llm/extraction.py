@@ -322,7 +322,7 @@ def deduce_template(tokens: pd.DataFrame) -> pd.DataFrame:
     elements = tokens[tokens["role"] != TEXT]
     elements = elements[elements["token"].isin(nest_classes(elements))]
     frame = set(elements["vector"])
-    texts = tokens[(tokens["role"] == TEXT) & tokens["vector"].isin(frame) & (tokens["pages"] >= REPEATED) & tokens["varied"]]
+    texts = tokens[(tokens["role"] == TEXT) & tokens["vector"].isin(frame)]
     slots: list[int] = []
     for role in (ARTICLE, MAIN):
         slots = slots or elements.loc[elements["role"] == role, "token"].tolist()
@@ -358,7 +358,8 @@ def site_templates(pages: DataFrame, url: str = "url", source: str = "html") ->
     tokens = materialize(tokens, "page-tokens")
     hosts = read.groupBy("host").agg(F.count(F.lit(1)).alias("all"))
     # Few tokens are in most pages of a host, however many pages it has.
-    common = tokens.join(hosts, "host").filter(F.col("pages") >= F.col("all") * SUPPORT).drop("all")
+    template = (F.col("role") != TEXT) | (F.col("pages") >= REPEATED) & F.col("varied")
+    common = tokens.filter(template).join(hosts, "host").filter(F.col("pages") >= F.col("all") * SUPPORT).drop("all")
     return common.groupBy("host").applyInPandas(deduce_template, "host string, slots array<long>, texts array<long>")
 
 
