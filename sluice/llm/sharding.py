@@ -9,8 +9,6 @@ most files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,21 +20,28 @@ BITS = 4
 RUN = 100_000
 
 
-def _numbers(docs: DataFrame, dims: list[str]) -> list[Column]:
-    """Each column as a number in the same order.
-
-    Texts count by the six bytes after the prefix that all of them share."""
-    texts = [d for d in dims if isinstance(docs.schema[d].dataType, T.StringType)]
-    ends = docs.agg(*[f(F.col(d)) for d in texts for f in (F.min, F.max)]).first() if texts else []
-    shared = {d: len(os.path.commonprefix([(ends[2 * i] or "").encode(), (ends[2 * i + 1] or "").encode()])) for i, d in enumerate(texts)}
-
-    def number(d: str) -> Column:
-        if d not in shared:
-            return F.col(d).cast("double")
-        part = F.rpad(F.hex(F.substring(F.col(d).cast("binary"), shared[d] + 1, 6)), 12, "0")
-        return F.conv(part, 16, 10).cast("double")
-
-    return [number(d) for d in dims]
+def _ranges(docs: DataFrame, dim: str, bits: int) -> Column:
+    """The range, of 2 ** ``bits`` with about as many rows, that a value lies in; null is in the first.
+
+    Numbers are cut by approximate percentiles.  Texts are cut by their whole
+    values: each different one is counted, and the running counts in text order
+    say where a range begins."""
+    column, parts = F.col(dim), 1 << bits
+    if isinstance(docs.schema[dim].dataType, T.StringType):
+        values = docs.filter(column.isNotNull()).groupBy(column.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        values = materialize(values.repartitionByRange("value").withColumn("part", F.spark_partition_id()), "text-values")
+        # One row per partition, then running counts within each.
+        sizes = values.groupBy("part").agg(F.sum("n").alias("n"))
+        before = F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        sizes = sizes.select("part", before.alias("before"), F.sum("n").over(Window.partitionBy()).alias("all"))
+        earlier = Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+        placed = values.join(F.broadcast(sizes), "part").withColumn("at", F.col("before") + F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        begins = placed.groupBy(F.expr(f"at * {parts} div all").alias("range")).agg(F.min("value").alias("value"))
+        bounds = [r.value for r in begins.filter("range > 0").collect()]
+    else:
+        column = column.cast("double")
+        bounds = docs.agg(F.percentile_approx(column, [i / parts for i in range(1, parts)], 1000)).first()[0] or []
+    return sum((F.coalesce(column >= F.lit(b), F.lit(False)).cast("int") for b in bounds), F.lit(0))
 
 
 def hilbert_index(coordinates: list[Column], bits: int = BITS) -> Column:
@@ -86,12 +91,7 @@ def place(
     one row; slots count from 0 without gaps.  Nulls are below all values of
     a column.  Rows of one curve position go by a hash of the key; repeated
     rows and rows without a key each get a slot of their own."""
-    numbers = _numbers(docs, dims)
-    cuts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = docs.agg(*[F.percentile_approx(x, cuts, 1000) for x in numbers]).first()
-    ranges = [
-        sum((F.coalesce(x >= F.lit(b), F.lit(False)).cast("int") for b in bs or []), F.lit(0)) for x, bs in zip(numbers, bounds)
-    ]
+    ranges = [_ranges(docs, dim, bits) for dim in dims]
     c, run, at = free_name(docs, "curve"), free_name(docs, "run"), free_name(docs, "start")
     placed = materialize(docs.withColumn(c, hilbert_index(ranges, bits)), "curve")
 

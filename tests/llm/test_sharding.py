@@ -50,3 +50,14 @@ def test_files_can_be_skipped_by_each_column(spark, tmp_path):
     for column in (1, 2):
         stats = [pq.read_metadata(f).row_group(0).column(column).statistics for f in files]
         assert sum(s.min <= 500 <= s.max for s in stats) <= 8
+
+
+def test_texts_are_ordered_by_their_whole_value(spark, tmp_path):
+    # Made-up addresses that differ only after a long common beginning, and one host with half of the rows.
+    hosts = [f"http{'s' * (i % 2)}://www.a-long-common-name.example/{i:03}" for i in range(100)]
+    rows = [(i, hosts[i // 2 * 7919 % 100] if i % 2 else hosts[50], i * 104729 % 997) for i in range(4000)]
+    sharding.write_shards(spark.createDataFrame(rows, "doc_id long, source string, b int"), str(tmp_path / "s"), ["source", "b"], 16)
+    files = [os.path.join(d, f) for d, _, fs in os.walk(tmp_path / "s") for f in fs if f.endswith(".parquet")]
+    stats = [pq.read_metadata(f).row_group(0).column(1).statistics for f in files]
+    for wanted in (hosts[3], hosts[40], hosts[97]):
+        assert 1 <= sum(s.min <= wanted <= s.max for s in stats) <= 8
