@@ -107,32 +107,19 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "license string, text string")
 
 
-def _runs(read: DataFrame, known: DataFrame) -> DataFrame:
-    """(key, line, license) for runs of several lines, but not all, of a text that are a known one."""
-    opening = lambda text: F.substring_index(text, " ", OPENING)
-    known = known.select(
-        opening("text").alias("opening"),
-        F.char_length("text").alias("length"),
-        F.size(F.split("text", " ")).alias("words"),
-        F.md5(F.col("text").cast("binary")).alias("digest"),
+def _lookup(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Names by the digest of a canonical text, and texts of several lines by their first words."""
+    text = F.col("text")
+    sized = known.select(
+        F.md5(text.cast("binary")).alias("digest"),
+        F.substring_index(text, " ", OPENING).alias("opening"),
+        F.char_length(text).alias("length"),
+        F.size(F.split(text, " ")).alias("words"),
         "license",
     )
-    known = known.groupBy("opening", "length", "words", "digest").agg(F.min("license").alias("license"))
-    numbered = F.transform(F.split("canonical", "\n"), lambda part, i: F.struct((i + 1).alias("line"), part.alias("part")))
-    read = read.select("key", F.filter(numbered, lambda x: x.part != "").alias("lines"))
-    read = read.select("key", F.col("lines.line").alias("numbers"), F.col("lines.part").alias("parts"))
-    # Every line has a word at least, so as many lines hold the opening.
-    openings = F.transform("parts", lambda _, i: opening(F.concat_ws(" ", F.slice("parts", i + 1, OPENING))))
-    begun = read.select("key", "numbers", "parts", F.posexplode(openings).alias("i", "opening")).join(F.broadcast(known), "opening")
-    begun = begun.withColumn("rest", F.concat_ws("\n", F.slice("parts", F.col("i") + 1, F.col("words") + 1)))
-    run = F.substring("rest", F.lit(1), F.col("length"))
-    after = F.substring("rest", F.col("length") + 1, F.lit(1))
-    return begun.filter(
-        (F.md5(F.translate(run, "\n", " ").cast("binary")) == F.col("digest"))
-        & after.isin("", "\n")
-        & run.contains("\n")
-        & ((F.col("i") > 0) | (after != ""))
-    ).select("key", F.get("numbers", F.col("i")).alias("line"), "license")
+    named = sized.groupBy("digest", "opening", "length", "words").agg(F.min("license").alias("license"))
+    runs = named.groupBy("opening").agg(F.collect_list(F.struct("length", "words", "digest", "license")).alias("runs"))
+    return named.select("digest", "license"), runs
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -141,18 +128,34 @@ def scan_licenses(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     ``line`` counts from 1, is the first of a run, and is 0 where the text as a
     whole is the licence.  Known texts within others are found as well.
     ``known`` has columns license and text; equal canonical texts with several
-    names go by the first name.  Null and empty texts are no licence, repeated
+    names go by the first name.  It is a list of licences, not of documents, and
+    every task gets all of it.  Null and empty texts are no licence, repeated
     rows are found each, other columns are ignored."""
     known = known.select(one_line(canonical(F.col("text"))).alias("text"), "license").filter("text != ''")
-    digests = known.select(F.md5(F.col("text").cast("binary")).alias("digest"), "license")
-    digests = digests.groupBy("digest").agg(F.min("license").alias("license"))
-    read = docs.select(F.col(key).alias("key"), canonical(F.col(text)).alias("canonical"))
-    parts = F.concat(F.array(one_line(F.col("canonical"))), F.split("canonical", "\n"))
-    found = (
-        read.select("key", F.posexplode(parts).alias("line", "part"))
-        .filter("part != ''")
-        .select("key", "line", F.md5(F.col("part").cast("binary")).alias("digest"))
-        .join(digests, "digest")
-    )
-    found = found.select("key", "line", "license").unionByName(_runs(read, known))
+    digests, runs = map(F.broadcast, _lookup(known))
+    # Exploded from an array of one, the costly canonical form is made once for all that reads it.
+    read = docs.select(F.col(key).alias("key"), F.explode(F.array(canonical(F.col(text)))).alias("canonical"))
+    numbered = F.transform(F.split("canonical", "\n"), lambda part, i: F.struct((i + 1).alias("line"), part.alias("part")))
+    read = read.select("key", F.filter(numbered, lambda x: x.part != "").alias("lines"))
+    read = read.select("key", F.col("lines.line").alias("numbers"), F.col("lines.part").alias("parts"))
+
+    def line(part: Column, i: Column) -> Column:
+        # Every line has a word at least, so as many lines hold the opening.
+        opening = F.substring_index(F.concat_ws(" ", F.slice("parts", i + 1, OPENING)), " ", OPENING)
+        return F.struct(i.alias("i"), F.md5(part.cast("binary")).alias("digest"), opening.alias("opening"))
+
+    whole = F.struct(F.lit(-1).alias("i"), F.md5(F.concat_ws(" ", "parts").cast("binary")).alias("digest"), F.lit(None).cast("string").alias("opening"))
+    each = read.select("key", "numbers", "parts", F.explode(F.concat(F.array(whole), F.transform("parts", line))).alias("at"))
+    met = each.select("key", "numbers", "parts", "at.*").join(digests, "digest", "left").join(runs, "opening", "left")
+
+    def matches(run: Column) -> Column:
+        rest = F.concat_ws("\n", F.slice("parts", F.col("i") + 1, run.words + 1))
+        said, after = F.substring(rest, F.lit(1), run.length), F.substring(rest, run.length + 1, F.lit(1))
+        same = F.md5(F.translate(said, "\n", " ").cast("binary")) == run.digest
+        return same & after.isin("", "\n") & said.contains("\n") & ((F.col("i") > 0) | (after != ""))
+
+    number = F.when(F.col("i") < 0, 0).otherwise(F.get("numbers", F.col("i")))
+    alone = F.filter(F.array("license"), lambda name: name.isNotNull())
+    longer = F.transform(F.filter(F.coalesce("runs", F.array()), matches), lambda run: run.license)
+    found = met.filter("license is not null or runs is not null").select("key", number.alias("line"), F.explode(F.concat(alone, longer)).alias("license"))
     return found.select(F.col("key").alias(key), "line", "license")
