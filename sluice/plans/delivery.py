@@ -6,11 +6,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.schema import MESSAGE_KEY
+from sluice.functions import codec
+from sluice.functions.decisions import route_name
+from sluice.plans.streams import network_scorer
+from sluice.schema import MESSAGE_KEY, READING_FIELDS
 from sluice.session import job_folder, materialize
 from sluice.sources.tables import read_table
+from sluice.streaming.publishing import SOURCE, publish_once, published_messages
 
 ALERT_MINUTES = 5
+#: Output topics of the standing detector: for anomalies, and for the rest.
+LIVE_TOPICS = ["live-anomaly", "live-normal"]
 
 AUDIT_DELIVERY_SQL = """
 with sent as (
@@ -78,6 +84,43 @@ def audit_delivery(spark: SparkSession, root: str) -> DataFrame:
     return audit
 
 
+class Crash(RuntimeError):
+    """Stops a job on purpose, to show that it recovers."""
+
+
+def recover_missed_messages(spark: SparkSession, root: str, sink: dict | None = None, most: int = 500_000) -> DataFrame:
+    """Score what the standing detector lost or has not reached, and publish each message exactly once.
+
+    ``sink`` is a broker or files (by default of the job's folder) whose topics
+    only grow.  Each run crashes once between publishing a batch of at most about
+    ``most`` messages and recording it, and starts again.  Returns what the
+    topics hold."""
+    missed = audit_delivery(spark, root).where("status in ('lost', 'waiting')").select(*MESSAGE_KEY)
+    messages = read_table(spark, root, "reading_messages").join(missed, MESSAGE_KEY, "left_semi").dropDuplicates(MESSAGE_KEY)
+    scored = network_scorer(spark, root, "mlp_b", "onnxruntime")(codec.decode_messages(messages, keep=MESSAGE_KEY))
+    rows = materialize(
+        scored.select(
+            route_name(F.col("prediction"), *LIVE_TOPICS).alias("topic"),
+            F.to_json(F.struct(*READING_FIELDS, "prediction")).alias("value"),
+            *[F.col(c).alias(f"source_{c}") for c in MESSAGE_KEY],
+        ),
+        "missed-messages",
+    )
+    folder = job_folder(spark, "recover-missed")
+    sink = sink or {"kind": "files", "path": f"{folder}/topics"}
+
+    def crash(batch: int) -> None:
+        raise Crash(f"after publishing batch {batch}")
+
+    whole = {"sink": sink, "ledger": f"{folder}/ledger", "topics": LIVE_TOPICS, "batches": max(2, -(-rows.count() // most))}
+    try:
+        publish_once(rows, **whole, before_record=crash)
+    except Crash:
+        publish_once(rows, **whole)
+    prediction = F.get_json_object("value", "$.prediction").cast("double")
+    return published_messages(spark, sink, LIVE_TOPICS).select(*SOURCE, "topic", prediction.alias("prediction"))
+
+
 def alert_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per run and alerted window: from the first anomaly output in it to the first alert.
 

@@ -13,13 +13,23 @@ from sluice.functions.decisions import threshold_prediction
 from sluice.functions.outputs import binary_label, known, parse_outputs, probability_rows
 from sluice.operators import evaluation
 from sluice.operators.asof import latest_before
-from sluice.operators.ranks import nearest_rank
-from sluice.schema import ANOMALY_SINK, NORMAL_SINK, READING_FIELDS
-from sluice.session import materialize
+from sluice.operators.calibration import fit_calibrations
+from sluice.operators.ranks import nearest_rank, with_row_index
+from sluice.schema import ANOMALY_SINK, MESSAGE_KEY, NORMAL_SINK, READING_FIELDS
+from sluice.session import job_folder, materialize
 from sluice.sources.tables import read_table
 
 THRESHOLDS = [k / 20 for k in range(1, 20)]
 
+# ``readings`` keeps the text of all 17 fields, in which "NaN" and missing ones equal themselves.
+PARSED_READINGS_SQL = """
+WITH readings AS (
+  SELECT run_id, [FIELDS] AS reading, TRY_CAST(json_extract_string(value, '$.label') AS DOUBLE) AS label,
+         TRY_CAST(json_extract_string(value, '$.prediction') AS DOUBLE) AS prediction
+  FROM routed_outputs
+)
+""".replace("FIELDS", ", ".join(f"coalesce(json_extract_string(value, '$.{c}'), '')" for c in READING_FIELDS))
+
 # Reference SQL (DuckDB, tables as views).  ``o`` parses the routed outputs:
 # a field written as the string "NaN" reads as NaN, a missing one as null.
 PARSED_OUTPUTS_SQL = """
@@ -283,6 +293,69 @@ def prediction_conflicts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+ACCURACY_DIFFERENCES_SQL = PARSED_READINGS_SQL + """
+, per_kind AS (
+  SELECT reading, model_kind, avg(CASE WHEN label = prediction THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM readings JOIN stream_runs USING (run_id)
+  WHERE label IN (0.0, 1.0) AND prediction IN (0.0, 1.0) GROUP BY ALL
+), pairs AS (
+  SELECT a.model_kind AS kind_a, b.model_kind AS kind_b, count(*) AS shared, avg(a.accuracy - b.accuracy) AS difference,
+         1.96 * stddev_pop(a.accuracy - b.accuracy) / sqrt(count(*)) AS half
+  FROM per_kind a JOIN per_kind b ON a.reading = b.reading AND a.model_kind < b.model_kind GROUP BY ALL
+)
+SELECT kind_a, kind_b, shared, difference, difference - half AS low, difference + half AS high,
+       CASE WHEN difference - half > 0 THEN kind_a WHEN difference + half < 0 THEN kind_b END AS better
+FROM pairs
+"""
+
+
+def accuracy_differences(spark: SparkSession, root: str) -> DataFrame:
+    """Per pair of model kinds: the difference of their accuracies on readings that both scored.
+
+    low and high bound it with 95% confidence, had other readings been shared;
+    ``better`` is the kind that is more accurate even so, else null."""
+    o = outputs(spark, root).where(binary_label(F.col("label")) & binary_label(F.col("prediction")))
+    o = o.join(runs(spark, root).select("run_id", "model_kind"), "run_id")
+    right = F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")
+    per_kind = o.groupBy(F.struct(*READING_FIELDS).alias("reading"), "model_kind").agg(right)
+    # At most one entry per model kind, so each list is bounded by the number of kinds.
+    kinds = per_kind.groupBy("reading").agg(F.collect_list(F.struct("model_kind", "accuracy")).alias("kinds"))
+    pairs = kinds.select(F.explode("kinds").alias("a"), "kinds").select("a", F.explode("kinds").alias("b")).where("a.model_kind < b.model_kind")
+    d = F.col("a.accuracy") - F.col("b.accuracy")
+    compared = pairs.groupBy(F.col("a.model_kind").alias("kind_a"), F.col("b.model_kind").alias("kind_b")).agg(
+        F.count(F.lit(1)).alias("shared"), F.avg(d).alias("difference"), (1.96 * F.stddev_pop(d) / F.sqrt(F.count(F.lit(1)))).alias("half")
+    )
+    low, high = F.col("difference") - F.col("half"), F.col("difference") + F.col("half")
+    better = F.when(low > 0, F.col("kind_a")).when(high < 0, F.col("kind_b"))
+    return compared.select("kind_a", "kind_b", "shared", "difference", low.alias("low"), high.alias("high"), better.alias("better"))
+
+
+def calibrate_attack_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Each saved model's newest fifth of outputs with attack probabilities that match the observed share of attacks.
+
+    The older outputs fit the calibration, which never falls as the probability
+    grows.  Every model's curve is written, and its log loss before and after."""
+    o = parse_outputs(read_table(spark, root, "routed_outputs"), keep=["run_id", *MESSAGE_KEY, "timestamp", "value"])
+    order = F.struct("timestamp", *MESSAGE_KEY)
+    # A repeated delivery counts once, as the first.
+    first = probability_rows(o).groupBy("run_id", F.sha2("value", 256).alias("value")).agg(F.min(F.struct(order.alias("at"), "label", "p")).alias("r"))
+    first = first.join(runs(spark, root).select("run_id", "model_id"), "run_id").select("model_id", "r.at.*", "r.label", "r.p")
+    indexed = with_row_index(first, ["model_id", "timestamp", *MESSAGE_KEY], "i")
+    sizes = indexed.groupBy("model_id").agg(F.min("i").alias("start"), F.count(F.lit(1)).alias("n"))
+    newest = F.col("i") - F.col("start") >= F.col("n") - F.floor(F.col("n") / 5)
+    rows = materialize(indexed.join(sizes, "model_id").withColumn("newest", newest), "calibration-rows")
+    folder = job_folder(spark, "calibration")
+    calibrated, curves = fit_calibrations(rows.where("not newest"), rows.where("newest"), "model_id", "p", "label")
+    curves.write.parquet(f"{folder}/curves")
+    found = materialize(calibrated.select("model_id", *MESSAGE_KEY, "label", "p", "calibrated"), "calibrated")
+    before, after = (
+        evaluation.log_loss(found.select("model_id", "label", F.col(c).alias("p")), ["model_id"]).select("model_id", F.col("log_loss").alias(name))
+        for c, name in (("p", "before"), ("calibrated", "after"))
+    )
+    before.join(after, "model_id").write.parquet(f"{folder}/log_loss")
+    return found
+
+
 def match_keys(rows: DataFrame, keep: list[str]) -> DataFrame:
     """``keep``, time ``t`` and a digest ``reading`` that is equal for equal readings.
 

@@ -56,6 +56,7 @@ def test_matches_reference_sql(spark, data_dir, name, folder):
 
 
 FLOAT_CASES = {
+    "accuracy_differences": (outputs.accuracy_differences, outputs.ACCURACY_DIFFERENCES_SQL),
     "fit_scaler": (readings.fit_scaler, readings.FIT_SCALER_SQL),
     "feature_profile": (readings.feature_profile, readings.FEATURE_PROFILE_SQL),
     "summarize_resources": (logs.summarize_resources, logs.SUMMARIZE_RESOURCES_SQL),
