@@ -15,6 +15,8 @@ from sluice.sources.tables import read_table
 from sluice.streaming.publishing import SOURCE, publish_once, published_messages
 
 ALERT_MINUTES = 5
+#: Size of a quantile sketch; its rank error is about 2 / SKETCH.
+SKETCH = 2000
 #: Output topics of the standing detector: for anomalies, and for the rest.
 LIVE_TOPICS = ["live-anomaly", "live-normal"]
 
@@ -121,6 +123,27 @@ def recover_missed_messages(spark: SparkSession, root: str, sink: dict | None =
     return published_messages(spark, sink, LIVE_TOPICS).select(*SOURCE, "topic", prediction.alias("prediction"))
 
 
+def live_delay_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly and daily percentiles of the standing detector's delay, from one small summary per minute.
+
+    The summaries are quantile sketches that merge, so any longer period is
+    answered from them without the delays; their rank error stays far below 0.5%."""
+    source = [F.col(f"source_{c}").alias(c) for c in MESSAGE_KEY]
+    sent = read_table(spark, root, "live_outputs").groupBy(*source).agg(F.min("timestamp").alias("sent"))
+    arrived = read_table(spark, root, "reading_messages").select(*MESSAGE_KEY, "timestamp").dropDuplicates(MESSAGE_KEY)
+    delay = F.unix_micros("sent") - F.unix_micros("timestamp")
+    minutes = arrived.join(sent, MESSAGE_KEY).groupBy(F.col("topic").alias("source_topic"), F.date_trunc("minute", "sent").alias("minute"))
+    minutes = materialize(
+        minutes.agg(F.count(F.lit(1)).alias("messages"), F.kll_sketch_agg_bigint(delay, F.lit(SKETCH)).alias("delays")), "delay-minutes"
+    )
+    periods = F.explode(F.array(*[F.struct(F.lit(p).alias("period"), F.date_trunc(p, "minute").alias("started_at")) for p in ("hour", "day")]))
+    merged = minutes.select("source_topic", "messages", "delays", periods.alias("p")).groupBy("source_topic", "p.period", "p.started_at").agg(
+        F.sum("messages").alias("messages"), F.kll_merge_agg_bigint("delays", F.lit(SKETCH)).alias("delays")
+    )
+    quantiles = [(F.kll_sketch_get_quantile_bigint("delays", F.lit(q)) / 1000).alias(f"p{q * 100:.0f}_ms") for q in (0.5, 0.95, 0.99)]
+    return merged.select("source_topic", "period", "started_at", "messages", *quantiles)
+
+
 def alert_delay(spark: SparkSession, root: str) -> DataFrame:
     """Per run and alerted window: from the first anomaly output in it to the first alert.
 

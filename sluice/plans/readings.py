@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from sluice.functions import codec
 from sluice.functions.arith import ratio
 from sluice.functions.features import complete_reading, feature_array, select_features, standardized_columns
+from sluice.operators.changes import strongest_changes
 from sluice.operators import profiles, scaling, splits, validation
-from sluice.schema import FEATURES, LABEL, READING_FIELDS, csv_reading_schema
+from sluice.schema import FEATURES, LABEL, MESSAGE_KEY, READING_FIELDS, csv_reading_schema
 from sluice.session import job_folder
 from sluice.sources import csv as csv_io
 from sluice.sources.tables import read_table
@@ -304,3 +305,23 @@ def feature_drift_psi(spark: SparkSession, root: str) -> DataFrame:
     retrain the detector."""
     m = codec.decode_messages(read_table(spark, root, "reading_messages"), keep=[])
     return profiles.population_stability(readings(spark, root), m, FEATURES)
+
+
+def find_input_change(spark: SparkSession, root: str) -> DataFrame:
+    """For every feature, the moment at which its values on the input topic changed most, if that is more than chance."""
+    topic = read_table(spark, root, "reading_messages").unionByName(read_table(spark, root, "recent_messages"))
+    decoded = codec.decode_messages(topic, keep=["timestamp", *MESSAGE_KEY])
+    values = decoded.select("timestamp", *MESSAGE_KEY, F.posexplode(F.array(*FEATURES)).alias("series", "value"))
+    values = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    found = strongest_changes(values, "series", ["timestamp", *MESSAGE_KEY], "timestamp", "value")
+    every = spark.createDataFrame(list(enumerate(FEATURES)), "series int, feature string")
+    return every.join(found, "series", "left").select(
+        (F.col("series") + 1).alias("position"),
+        "feature",
+        F.coalesce("values", F.lit(0)).cast("long").alias("values"),
+        F.coalesce("p_value", F.lit(1.0)).alias("p_value"),
+        F.coalesce("changed", F.lit(False)).alias("changed"),
+        "changed_at",
+        "median_before",
+        "median_after",
+    )
