@@ -236,8 +236,8 @@ def inference_layers(p: dict, mu: list, var: list) -> list[Layer]:
     ]
 
 
-#: Parts that are trained at once.  Each sends one set of weights (~160 KB) to the driver per epoch.
-SHARDS = 8
+#: Least rows that a part contributes to each step, which limits the parts that are trained at once.
+LEAST_SHARE = 8
 
 
 def train_network(
@@ -251,12 +251,13 @@ def train_network(
     lr: float = 1e-3,
     seed: int = 42,
     key: str = "reading_id",
-    shards: int = SHARDS,
+    shards: int | None = None,
 ):
     """Train on ``train`` (inputs scaled by ``stats``), evaluating on ``test``
     after every epoch.  Returns (history rows, inference layers).
 
-    Rows are dealt to ``shards`` by a hash of ``key`` at every size.  All
+    Rows are dealt to ``shards`` (by default one per core of the cluster, as far as the
+    batch allows) by a hash of ``key`` at every size.  All
     shards together see ``batch`` rows per step, each its share of them, and
     their weights are averaged after every epoch."""
     from sluice.operators.mlp import network_udf
@@ -272,6 +273,7 @@ def train_network(
         ]
         return df.select(*cols, F.col(label).cast("double").alias("y"))
 
+    shards = shards or max(1, min(batch // LEAST_SHARE, train.sparkSession.sparkContext.defaultParallelism))
     spread = train.repartition(shards, F.xxhash64(key))
     data = scaled(spread).persist(StorageLevel.MEMORY_AND_DISK)
     share = max(2, batch // shards)
