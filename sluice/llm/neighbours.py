@@ -30,6 +30,8 @@ TABLES, PROJECTIONS, CELLS, WIDTH = 2, 6, 4, 1.2
 TABLE_SUCCESS = 0.8
 #: Vectors that the similarity of a near neighbour is estimated from.
 SAMPLE = 2000
+#: Nearest vectors of the sample that tell how their number grows with distance.
+NEAR = 10
 #: Most vectors and queries that meet in one task.
 POINTS, QUERIES = 16_384, 4_096
 BUCKETS = CELLS**PROJECTIONS
@@ -93,7 +95,11 @@ def _on_sphere(vectors: np.ndarray, scale: np.ndarray) -> np.ndarray:
 
 
 def _similarity(sample: pd.DataFrame, n: int, k: int) -> float:
-    """Inner product on the sphere that most queries' ``k``-th neighbour among ``n`` reaches."""
+    """Inner product on the sphere that most queries' ``k``-th neighbour among ``n`` reaches.
+
+    A large table has nearer neighbours than any sample.  Around a query, the
+    number of vectors grows as a power of the distance; the sample's nearest
+    vectors give that power, and it leads on to smaller distances."""
     if len(sample) < 2:
         return 0.0
     vectors, scale = _stack(sample["vector"]), sample["scale"].to_numpy()
@@ -101,9 +107,13 @@ def _similarity(sample: pd.DataFrame, n: int, k: int) -> float:
     queries = _on_sphere(vectors[:300], sample["norm"].to_numpy()[:300])
     found = queries @ points.T
     found[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
-    rank = min(max(1, round(k * len(sample) / n)), len(sample) - 1)
-    kth = -np.partition(-found, rank - 1, axis=1)[:, rank - 1]
-    return float(np.clip(np.quantile(kth, 0.25), 0.0, 0.999))
+    rank = k * len(sample) / n
+    nearest = min(max(round(rank), NEAR), len(sample) - 1)
+    distance = np.sqrt(np.maximum(2 + 2 * np.sort(-found, axis=1)[:, :nearest], 1e-12))
+    at = distance[:, min(max(1, round(rank)), nearest) - 1]
+    if rank < 1 and nearest > 1:
+        at = at * rank ** np.log(distance[:, -1:] / distance[:, :-1]).mean(1)
+    return float(np.clip(np.quantile(1 - at**2 / 2, 0.25), 0.0, 0.999))
 
 
 def _rank(points: pd.DataFrame, queries: pd.DataFrame, table: int, k: int) -> pd.DataFrame:
