@@ -3,7 +3,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from sluice.llm import tries
 from sluice.llm.tries import prefix_trie
