@@ -32,3 +32,11 @@ def test_whole_texts_and_runs_of_lines_are_found(spark):
     found = {tuple(r) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).collect()}
     assert {(i, name) for i, line, name in found if line == 0} == set(enumerate(names))
     assert {r for r in found if r[0] >= 10} == {(10, 3, "MIT")}
+
+
+def test_long_runs_without_words_and_many_lines(spark):
+    # made-up texts: 50,000 characters that are no word, and 20,000 lines
+    notice = "Released under the MIT License."
+    rows = [(1, f"{notice}\n{'-. ' * 17_000}"), (2, f"a{' ' * 50_000}b\n{notice}"), (3, "one of many lines\n" * 20_000 + notice)]
+    found = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known_licenses(spark)).collect()
+    assert {tuple(r) for r in found} == {(1, 0, "MIT"), (1, 1, "MIT"), (2, 2, "MIT"), (3, 20_001, "MIT")}
