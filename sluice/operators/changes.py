@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.operators.ranks import nearest_rank, with_row_index
+from sluice.operators.ranks import nearest_rank
 from sluice.session import materialize
 
 #: A change is more than chance below this probability.
@@ -13,17 +13,19 @@ CERTAIN = 1e-4
 
 
 def running_sum(df: DataFrame, order: list[str], value: str, output: str) -> DataFrame:
-    """Append the sum of ``value`` up to each row in ``order``.
+    """Append the sum of ``value`` up to each row in ``order``, and the number ``_i`` of rows before it.
 
     Rows are range-partitioned, summed within each partition, and raised by the
     total of the partitions before, so no task sees more than its own part."""
     parts = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "running-sum")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition.
-    totals = parts.groupBy("_part").agg(F.sum(value).alias("_sum"))
-    totals = totals.select("_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
-    within = F.sum(value).over(Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return parts.join(F.broadcast(totals), "_part").withColumn(output, F.col("_before") + within).drop("_part", "_before")
+    totals = parts.groupBy("_part").agg(F.sum(value).alias("_sum"), F.count(F.lit(1)).alias("_rows"))
+    totals = totals.select("_part", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("_sum", "_rows")])
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = parts.select("*", F.sum(value).over(within).alias(output), F.row_number().over(within).alias("_i"))
+    summed = summed.join(F.broadcast(totals), "_part")
+    return summed.withColumns({output: F.col("_sum") + F.col(output), "_i": F.col("_rows") + F.col("_i") - 1}).drop("_part", "_sum", "_rows")
 
 
 def strongest_changes(rows: DataFrame, series: str, order: list[str], time: str, value: str) -> DataFrame:
@@ -33,13 +35,13 @@ def strongest_changes(rows: DataFrame, series: str, order: list[str], time: str,
     unique.  Each value's rank by size, less the mean rank, is summed over time; the
     sum is farthest from zero where the values changed most (first such moment).
     Every series' ranks add up to zero, so one running sum serves them all."""
-    ranked = with_row_index(rows, [series, value, *order], "_i").drop("_i_total")
-    sizes = ranked.groupBy(series).agg(F.count(F.lit(1)).alias("values"), F.min("_i").alias("_start"))
+    counts = rows.groupBy(series, value).agg(F.count(F.lit(1)).alias("_equal"))
+    ranked = running_sum(counts, [series, value], "_equal", "_upto")
+    sizes = ranked.groupBy(series).agg(F.sum("_equal").alias("values"), F.min(F.col("_upto") - F.col("_equal")).alias("_start"))
     # Equal values share the mean of their ranks; twice that is a whole number.
-    ranks = ranked.groupBy(series, value).agg((F.min("_i") + F.max("_i")).alias("_twice")).join(sizes, series)
-    ranks = ranks.select(series, value, (F.col("_twice") - 2 * F.col("_start") + 1 - F.col("values")).alias("_rank"))
-    summed = running_sum(rows.join(ranks, [series, value]), [series, *order], "_rank", "_u")
-    numbered = materialize(with_row_index(summed, [series, *order], "_i").drop("_i_total"), "rank-sums")
+    twice = 2 * (F.col("_upto") - F.col("_start")) - F.col("_equal")
+    ranks = ranked.join(sizes, series).select(series, value, (twice - F.col("values")).alias("_rank"))
+    numbered = materialize(running_sum(rows.join(ranks, [series, value]), [series, *order], "_rank", "_u"), "rank-sums")
     # The last sum of a series is zero and never the farthest, unless all are.
     strongest = F.max(F.struct(F.abs("_u").alias("u"), (-F.col("_i")).alias("i"))).alias("_k")
     tops = numbered.groupBy(series).agg(strongest, F.count(F.lit(1)).alias("values"))

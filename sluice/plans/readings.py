@@ -15,8 +15,9 @@ from sluice.functions.arith import ratio
 from sluice.functions.features import complete_reading, feature_array, select_features, standardized_columns
 from sluice.operators.changes import strongest_changes
 from sluice.operators import profiles, scaling, splits, validation
+from sluice.operators.ranks import with_row_index
 from sluice.schema import FEATURES, LABEL, MESSAGE_KEY, READING_FIELDS, csv_reading_schema
-from sluice.session import job_folder
+from sluice.session import job_folder, materialize
 from sluice.sources import csv as csv_io
 from sluice.sources.tables import read_table
 from sluice.plans.messages import DECODED_MESSAGES_SQL
@@ -311,9 +312,16 @@ def find_input_change(spark: SparkSession, root: str) -> DataFrame:
     """For every feature, the moment at which its values on the input topic changed most, if that is more than chance."""
     topic = read_table(spark, root, "reading_messages").unionByName(read_table(spark, root, "recent_messages"))
     decoded = codec.decode_messages(topic, keep=["timestamp", *MESSAGE_KEY])
-    values = decoded.select("timestamp", *MESSAGE_KEY, F.posexplode(F.array(*FEATURES)).alias("series", "value"))
+    # A message has sixteen values, each of which is sorted several times: its number stands for its time and key.
+    numbered = with_row_index(decoded.select("timestamp", *MESSAGE_KEY, *FEATURES), ["timestamp", *MESSAGE_KEY], "message")
+    values = numbered.select("message", F.posexplode(F.array(*FEATURES)).alias("series", "value"))
     values = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    found = strongest_changes(values, "series", ["timestamp", *MESSAGE_KEY], "timestamp", "value")
+    found = strongest_changes(values, "series", ["message"], "message", "value").withColumnRenamed("changed_at", "message")
+    # One row per feature.
+    found = materialize(found, "input-changes")
+    moments = F.broadcast(found.select("message").distinct())
+    times = numbered.join(moments, "message").select("message", F.col("timestamp").alias("changed_at"))
+    found = found.join(times, "message", "left")
     every = spark.createDataFrame(list(enumerate(FEATURES)), "series int, feature string")
     return every.join(found, "series", "left").select(
         (F.col("series") + 1).alias("position"),

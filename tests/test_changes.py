@@ -6,8 +6,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from sluice.operators.changes import strongest_changes
+from sluice.operators.changes import running_sum, strongest_changes
 from sluice.plans import delivery, readings
 from sluice.schema import FEATURES
 
@@ -50,6 +51,12 @@ def test_planted_shift_is_found_and_steady_series_are_quiet(spark):
     assert abs((got[0].changed_at - T0).total_seconds() - 130) <= 5
 
 
+def test_running_sum_also_numbers_the_rows(spark):
+    df = spark.range(0, 500, 1, 7).select("id", (F.col("id") % 5 - 2).alias("v"))
+    got = running_sum(df, ["id"], "v", "u").collect()
+    assert sorted((r.id, r._i, r.u) for r in got) == [(i, i, sum(j % 5 - 2 for j in range(i + 1))) for i in range(500)]
+
+
 def test_every_feature_has_a_verdict(spark, sf001):
     got = readings.find_input_change(spark, sf001).collect()
     assert sorted((r.position, r.feature) for r in got) == list(enumerate(FEATURES, 1))
