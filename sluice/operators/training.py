@@ -24,6 +24,9 @@ from sluice.operators.evaluation import holdout_metrics
 from sluice.schema import FEATURES, LABEL
 from sluice.session import ensure_checkpoint_dir
 
+#: Rows that are worth a task of their own when a model is fitted.
+TASK_ROWS = 25_000
+
 LOGISTIC = "logistic_regression"
 RANDOM_FOREST = "random_forest"
 GBT = "gbt"
@@ -80,11 +83,21 @@ def classifier_pipeline(kind: str, features: list[str] | None = None, label: str
     return Pipeline(stages=[assembler, classifier(kind, label)])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, dealt out to more tasks if it has many rows in few partitions.
+
+    A file is read by as many tasks as it has row groups, which may be one for a
+    million rows; every pass of a fit over them would keep as few cores busy."""
+    wanted = min(df.count() // TASK_ROWS, 3 * df.sparkSession.sparkContext.defaultParallelism)
+    parts = df.groupBy(F.spark_partition_id()).count().count() if wanted > 1 else wanted
+    return df.repartition(wanted) if wanted > parts else df
+
+
 def fit(df: DataFrame, kind: str, features: list[str] | None = None, label: str = LABEL) -> PipelineModel:
     """Fit the pipeline of ``kind`` on ``df``."""
     ensure_checkpoint_dir(df.sparkSession)
     cols = (features or FEATURES) + [label]
-    train = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(df.select(*cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return classifier_pipeline(kind, features, label).fit(train)
     finally:

@@ -80,3 +80,12 @@ def test_sensors_ranked_by_lost_accuracy(spark, sf001):
     assert [r.loss for r in got if r.feature == "Dam_Pump1"] == [0]
     assert got[0].loss > 0.01 and all(r.loss == pytest.approx(r.accuracy - r.shuffled_accuracy) for r in got)
     assert permutation_losses(model, test.limit(0), "reading_id", FEATURES, "label").count() == 0
+
+
+def test_many_rows_of_one_partition_are_dealt_out(spark):
+    rows = spark.range(0, 4 * training.TASK_ROWS, 1, 1)
+    dealt = training.spread(rows)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 4
+    assert dealt.agg(F.count("id"), F.sum("id")).first() == rows.agg(F.count("id"), F.sum("id")).first()
+    few = rows.limit(100)
+    assert training.spread(few) is few
