@@ -117,7 +117,7 @@ def tune_forest(
     pipeline = classifier_pipeline(RANDOM_FOREST, features, label)
     forest = pipeline.getStages()[-1]
     settings = [(depth, subset) for depth in sorted(depths) for subset in sorted(subsets)]
-    rows = df.select(*(features or FEATURES), label, fold).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(df.select(*(features or FEATURES), label, fold)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         search = CrossValidator(
             estimator=pipeline,

@@ -89,3 +89,11 @@ def test_many_rows_of_one_partition_are_dealt_out(spark):
     assert dealt.agg(F.count("id"), F.sum("id")).first() == rows.agg(F.count("id"), F.sum("id")).first()
     few = rows.limit(100)
     assert training.spread(few) is few
+
+
+def test_rows_are_dealt_out_once_for_all_settings(spark, monkeypatch):
+    seen, spread = [], training.spread
+    monkeypatch.setattr(training, "spread", lambda df: seen.append(df.columns) or spread(df))
+    df = spark.range(90).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 2).cast("double").alias("y"), (F.col("id") % 3).cast("int").alias("fold"))
+    training.tune_forest(df, "fold", [2], [1], ["x"], "y")
+    assert seen == [["x", "y", "fold"]]
