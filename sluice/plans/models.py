@@ -108,6 +108,8 @@ def evaluate_unseen_scenarios(spark: SparkSession, root: str, groups: int = 5) -
     code = "Treat_ScenarioID"
     features = [c for c in FEATURES if c != code]
     df = eligible(readings(spark, root)).withColumn("group", F.pmod(F.floor(code), F.lit(groups)))
+    # Read by every fit and every prediction, each of which needs all cores.
+    df = materialize(training.spread(df.select(*FEATURES, LABEL, "group")), "scenario-groups")
     judged = []
     for g in sorted(r.group for r in df.select("group").distinct().collect()):
         model = training.fit(df.where(F.col("group") != g), training.RANDOM_FOREST, features)

@@ -97,3 +97,10 @@ def test_rows_are_dealt_out_once_for_all_settings(spark, monkeypatch):
     df = spark.range(90).select((F.col("id") % 7).cast("double").alias("x"), (F.col("id") % 2).cast("double").alias("y"), (F.col("id") % 3).cast("int").alias("fold"))
     training.tune_forest(df, "fold", [2], [1], ["x"], "y")
     assert seen == [["x", "y", "fold"]]
+
+
+def test_readings_are_dealt_out_before_scenarios_are_judged(spark, sf001, monkeypatch):
+    seen, spread = [], training.spread
+    monkeypatch.setattr(training, "spread", lambda df: seen.append(df.columns) or spread(df))
+    judged = models.evaluate_unseen_scenarios(spark, sf001, groups=2).agg(F.sum(F.col("attacks") + F.col("normals"))).first()[0]
+    assert "group" in seen[0] and judged == readings.eligible(readings.readings(spark, sf001)).count()
