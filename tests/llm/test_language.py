@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sluice.llm import language
-from sluice.llm.language import Grouping, Seats, root_tables, score_texts
+from sluice.llm.language import Grouping, Seats, root_tables, score_texts, seat_dishes
 
 
 def tokens(text):
@@ -66,3 +66,24 @@ def test_tables_grow_slowly_with_customers():
     for seated in range(1, 10_000):
         one_by_one += random_.random(4000) * (seated - language.CORPUS[0] * one_by_one + 0.8) < 0.8
     assert many.mean() == pytest.approx(one_by_one.mean(), rel=0.05)
+
+
+def test_words_are_expected_after_those_they_follow_in_other_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "CHUNK", 500)
+    rnd = random.Random(3)
+    # Made-up texts in which b7 always follows a7, and so on.
+    texts = [" ".join(f"a{i} b{i}" for i in rnd.sample(range(40), 8)) for _ in range(200)]
+    apart = " ".join(f"a{i} b{i + 1}" for i in range(8))
+    together = " ".join(f"a{i} b{i}" for i in range(1, 9))
+    rows = [(i, t, i > 1) for i, t in enumerate([together, apart, *texts])]
+    df = spark.createDataFrame(rows, "doc_id long, text string, known boolean").repartition(3)
+    got = {r.doc_id: r for r in score_texts(df, F.col("known")).filter("doc_id < 2").collect()}
+    assert got[0].score > got[1].score + 5
+
+
+def test_seats_are_drawn_given_all_customers():
+    customers, base, discount = np.full(40_000, 3), np.full(40_000, 0.7), 0.8
+    tables = seat_dishes(customers, base, discount, np.random.default_rng(1))
+    # All ways to seat three customers, by their number of tables.
+    ways = np.array([(1 - discount) * (2 - discount) * 0.7, 3 * (1 - discount) * 0.7**2, 0.7**3])
+    assert np.bincount(tables, minlength=4)[1:] / 40_000 == pytest.approx(ways / ways.sum(), abs=0.01)
