find_input_change: put only the rows near a change in order

Symptom: Tasks that sum ranks over time sort all values of all features and spill to disk.
Evidence: With 3 million messages, sorting for the running sum spilled 223 MB and sorting for its maximum 182 MB; tasks held up to 437 MB.
Fix: Ranks are first summed in short blocks of neighbouring rows. Only blocks in which the sum can get farthest from zero have their rows sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 635 s, shuffle 2.71 -> 0.48 GB, spill 0.42 -> 0.00 GB, read 3.97 -> 1.91 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 839 -> 117 MB; at 6 GB of input CPU 3614 -> 2022 s, shuffle 16.51 -> 2.77 GB, spill 4.88 -> 0.00 GB, read 23.88 -> 11.05 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 798 -> 607 s, shuffle 2.71 -> 0.48 GB, spill 0.39 -> 0.00 GB, read 3.97 -> 1.91 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 117 MB.

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from sluice.operators.ranks import nearest_rank
+from sluice.operators.ranks import nearest_rank, with_row_index
 from sluice.session import materialize
 
 #: A change is more than chance below this probability.
 CERTAIN = 1e-4
+#: Positions in a block of a series of up to a million values; longer series have longer blocks.
+SHORTEST_BLOCK = 256
 
 
 def running_sum(df: DataFrame, order: list[str], value: str, output: str) -> DataFrame:
@@ -34,24 +37,49 @@ def strongest_changes(rows: DataFrame, series: str, order: list[str], time: str,
     ``rows`` hold numbers, without null and NaN, whose ``order`` within a series is
     unique.  Each value's rank by size, less the mean rank, is summed over time; the
     sum is farthest from zero where the values changed most (first such moment).
-    Every series' ranks add up to zero, so one running sum serves them all."""
+    Every series' ranks add up to zero, so one running sum serves them all.
+
+    Only short blocks of neighbouring rows are summed first.  What a block adds and
+    takes away limits how far the sum can get inside it, so that rows need to be put
+    in order only in the few blocks that can hold the farthest sum."""
+    at = order[0]
+    if len(order) > 1 or not isinstance(rows.schema[at].dataType, T.IntegralType):
+        rows, at = with_row_index(rows, [series, *order], "_at").drop("_at_total"), "_at"
     counts = rows.groupBy(series, value).agg(F.count(F.lit(1)).alias("_equal"))
     ranked = running_sum(counts, [series, value], "_equal", "_upto")
     sizes = ranked.groupBy(series).agg(F.sum("_equal").alias("values"), F.min(F.col("_upto") - F.col("_equal")).alias("_start"))
     # Equal values share the mean of their ranks; twice that is a whole number.
     twice = 2 * (F.col("_upto") - F.col("_start")) - F.col("_equal")
-    ranks = ranked.join(sizes, series).select(series, value, (twice - F.col("values")).alias("_rank"))
-    numbered = materialize(running_sum(rows.join(ranks, [series, value]), [series, *order], "_rank", "_u"), "rank-sums")
+    # Blocks grow with the root of the series' length, as chance sums do with its length times that root.
+    width = F.greatest(F.lit(SHORTEST_BLOCK), F.ceil(F.sqrt("values") / 4)).alias("_width")
+    ranks = ranked.join(sizes, series).select(series, value, (twice - F.col("values")).alias("_rank"), width)
+    scored = materialize(rows.join(ranks, [series, value]), "ranks").withColumn("_block", F.floor(F.col(at) / F.col("_width")))
+
+    rises, falls = F.greatest("_rank", F.lit(0)), F.least("_rank", F.lit(0))
+    blocks = scored.groupBy(series, "_block").agg(
+        F.sum("_rank").alias("_change"), F.sum(rises).alias("_rise"), F.sum(falls).alias("_fall"), F.count(F.lit(1)).alias("_size")
+    )
+    blocks = materialize(running_sum(blocks, [series, "_block"], "_change", "_end").withColumn("_before", F.col("_end") - F.col("_change")), "block-sums")
+    farthest_end = F.max(F.struct(F.abs("_end").alias("u"), (-F.col("_block")).alias("block"))).alias("_far")
+    ends = blocks.groupBy(series).agg(farthest_end, F.sum("_size").alias("values"))
+    reach = F.greatest(F.abs(F.col("_before") + F.col("_rise")), F.abs(F.col("_before") + F.col("_fall")))
+    # A block that can only equal the farthest end matters if it comes no later.
+    can_hold = (reach > F.col("_far.u")) | ((reach == F.col("_far.u")) & (F.col("_block") <= -F.col("_far.block")))
+    near = blocks.join(F.broadcast(ends), series).where(can_hold).select(series, "_block", "_before", "values")
+    within = Window.partitionBy(series, "_block").orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A series of n rows has no more blocks than four times the root of n, or one per SHORTEST_BLOCK rows.
+    summed = scored.select(series, "_block", at, "_rank").join(F.broadcast(near), [series, "_block"])
+    summed = summed.withColumn("_u", F.col("_before") + F.sum("_rank").over(within))
     # The last sum of a series is zero and never the farthest, unless all are.
-    strongest = F.max(F.struct(F.abs("_u").alias("u"), (-F.col("_i")).alias("i"))).alias("_k")
-    tops = numbered.groupBy(series).agg(strongest, F.count(F.lit(1)).alias("values"))
+    strongest = F.max(F.struct(F.abs("_u").alias("u"), (-F.col(at)).alias("at"))).alias("_k")
+    tops = summed.groupBy(series).agg(strongest, F.first("values").alias("values"))
     n = F.col("values").cast("double")
     chance = F.least(F.lit(1.0), 2 * F.exp(-6 * F.pow(F.col("_k.u").cast("double"), 2) / (n * n * n + n * n)))
-    tops = tops.select(series, "values", F.when(n < 2, 1.0).otherwise(chance).alias("p_value"), (-F.col("_k.i")).alias("_last"))
+    tops = tops.select(series, "values", F.when(n < 2, 1.0).otherwise(chance).alias("p_value"), (-F.col("_k.at")).alias("_last"))
     tops = materialize(tops.withColumn("changed", F.col("p_value") < CERTAIN), "changes")
     # One row per series.
-    sides = numbered.join(F.broadcast(tops.where("changed").select(series, "_last")), series).withColumn("_after", F.col("_i") > F.col("_last"))
-    began = sides.where(F.col("_i") == F.col("_last") + 1).select(series, F.col(time).alias("changed_at"))
+    sides = scored.join(F.broadcast(tops.where("changed").select(series, "_last")), series).withColumn("_after", F.col(at) > F.col("_last"))
+    began = sides.where("_after").groupBy(series).agg(F.min_by(time, at).alias("changed_at"))
     medians = nearest_rank(sides, [series, "_after"], value, {"median": 0.5})
     medians = medians.groupBy(series).agg(
         F.max(F.when(~F.col("_after"), F.col("median"))).alias("median_before"), F.max(F.when(F.col("_after"), F.col("median"))).alias("median_after")

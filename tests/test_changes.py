@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sluice.operators import changes
 from sluice.operators.changes import running_sum, strongest_changes
 from sluice.plans import delivery, readings
 from sluice.schema import FEATURES
@@ -57,6 +58,41 @@ def test_running_sum_also_numbers_the_rows(spark):
     assert sorted((r.id, r._i, r.u) for r in got) == [(i, i, sum(j % 5 - 2 for j in range(i + 1))) for i in range(500)]
 
 
+@pytest.mark.parametrize("order", [["i"], ["t", "i"]])
+def test_first_farthest_moment_is_found_in_any_block(spark, monkeypatch, order):
+    monkeypatch.setattr(changes, "SHORTEST_BLOCK", 4)
+    monkeypatch.setattr(changes, "CERTAIN", 2.0)  # every series shows its moment
+    rnd = random.Random(5)
+    series = {s: [float(rnd.randrange(1 + s % 4)) for _ in range(rnd.randrange(2, 60))] for s in range(60)}
+    # The sum stays at its farthest through all middle values.
+    series[60] = [0.0] * 10 + [1.0] * 21 + [2.0] * 10
+    # Row numbers start below zero and have gaps.
+    rows = [(s, 3 * i - 50, T0 + dt.timedelta(seconds=i), v) for s, values in series.items() for i, v in enumerate(values)]
+    rows += [(None, 1, T0, 1.0), (None, 2, T0, 2.0)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "s int, i long, t timestamp, v double")
+    got = {r.s: r for r in strongest_changes(df, "s", order, "t", "v").collect()}
+    assert got.keys() == series.keys()
+    for s, values in series.items():
+        p, k = plain(values)
+        assert (got[s]["values"], (got[s].changed_at - T0).total_seconds()) == (len(values), k)
+        assert got[s].p_value == pytest.approx(p)
+
+
+def test_rows_are_summed_in_blocks_before_any_are_put_in_order(spark, monkeypatch):
+    summed = []
+
+    def counted(df, *args):
+        summed.append(df.count())
+        return running_sum(df, *args)
+
+    monkeypatch.setattr(changes, "running_sum", counted)
+    df = spark.range(20_000).select(F.lit(0).alias("s"), "id", (F.col("id") * 7 % 10 + (F.col("id") >= 9_000).cast("int")).cast("double").alias("v"))
+    (got,) = strongest_changes(df, "s", ["id"], "id", "v").collect()
+    assert got.changed and abs(got.changed_at - 9_000) < 20
+    assert summed == [11, 79]  # different values, blocks of 256 rows
+
+
 def test_every_feature_has_a_verdict(spark, sf001):
     got = readings.find_input_change(spark, sf001).collect()
     assert sorted((r.position, r.feature) for r in got) == list(enumerate(FEATURES, 1))
