find_input_change: join frequent values without bringing their rows together

Symptom: Looking up the ranks of values sorts all rows that share a value in one task, so its memory grows with the most frequent value.
Evidence: With 3 million messages, the largest task of that join held 353 MB, more than twice the largest after this change.
Fix: Values that more than a thousandth of a feature's rows share are few, so their ranks are broadcast; only the other rows are shuffled and sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 635 s, shuffle 2.71 -> 0.48 GB, spill 0.42 -> 0.00 GB, read 3.97 -> 1.91 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 839 -> 117 MB; at 6 GB of input CPU 3614 -> 2022 s, shuffle 16.51 -> 2.77 GB, spill 4.88 -> 0.00 GB, read 23.88 -> 11.05 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 872 -> 235 MB; with hot keys, at 1 GB of input CPU 798 -> 607 s, shuffle 2.71 -> 0.48 GB, spill 0.39 -> 0.00 GB, read 3.97 -> 1.91 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 117 MB.

@@ -13,6 +13,8 @@ from sluice.session import materialize
 CERTAIN = 1e-4
 #: Positions in a block of a series of up to a million values; longer series have longer blocks.
 SHORTEST_BLOCK = 256
+#: Values that more than one in so many rows of a series have are joined by broadcast; a series has fewer of them than this.
+MOST_COMMON = 1000
 
 
 def running_sum(df: DataFrame, order: list[str], value: str, output: str) -> DataFrame:
@@ -41,7 +43,9 @@ def strongest_changes(rows: DataFrame, series: str, order: list[str], time: str,
 
     Only short blocks of neighbouring rows are summed first.  What a block adds and
     takes away limits how far the sum can get inside it, so that rows need to be put
-    in order only in the few blocks that can hold the farthest sum."""
+    in order only in the few blocks that can hold the farthest sum.  A single column of
+    whole numbers in ``order`` gives the blocks itself, so it should have few gaps;
+    by any other ``order``, rows are numbered first."""
     at = order[0]
     if len(order) > 1 or not isinstance(rows.schema[at].dataType, T.IntegralType):
         rows, at = with_row_index(rows, [series, *order], "_at").drop("_at_total"), "_at"
@@ -52,8 +56,13 @@ def strongest_changes(rows: DataFrame, series: str, order: list[str], time: str,
     twice = 2 * (F.col("_upto") - F.col("_start")) - F.col("_equal")
     # Blocks grow with the root of the series' length, as chance sums do with its length times that root.
     width = F.greatest(F.lit(SHORTEST_BLOCK), F.ceil(F.sqrt("values") / 4)).alias("_width")
-    ranks = ranked.join(sizes, series).select(series, value, (twice - F.col("values")).alias("_rank"), width)
-    scored = materialize(rows.join(ranks, [series, value]), "ranks").withColumn("_block", F.floor(F.col(at) / F.col("_width")))
+    common = (F.col("_equal") * MOST_COMMON > F.col("values")).alias("_common")
+    ranks = materialize(ranked.join(sizes, series).select(series, value, (twice - F.col("values")).alias("_rank"), width, common), "ranks")
+    # A value that many rows share would bring them all to one task.
+    few = F.broadcast(ranks.where("_common").drop("_common"))
+    others = rows.join(few, [series, value], "left_anti").join(ranks.where(~F.col("_common")).drop("_common"), [series, value])
+    scored = materialize(rows.join(few, [series, value]).unionByName(others), "ranked-rows")
+    scored = scored.withColumn("_block", F.floor(F.col(at) / F.col("_width")))
 
     rises, falls = F.greatest("_rank", F.lit(0)), F.least("_rank", F.lit(0))
     blocks = scored.groupBy(series, "_block").agg(
@@ -67,7 +76,7 @@ def strongest_changes(rows: DataFrame, series: str, order: list[str], time: str,
     can_hold = (reach > F.col("_far.u")) | ((reach == F.col("_far.u")) & (F.col("_block") <= -F.col("_far.block")))
     near = blocks.join(F.broadcast(ends), series).where(can_hold).select(series, "_block", "_before", "values")
     within = Window.partitionBy(series, "_block").orderBy(at).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # A series of n rows has no more blocks than four times the root of n, or one per SHORTEST_BLOCK rows.
+    # Without gaps in the order, n rows have at most four times the root of n blocks, or one per SHORTEST_BLOCK rows.
     summed = scored.select(series, "_block", at, "_rank").join(F.broadcast(near), [series, "_block"])
     summed = summed.withColumn("_u", F.col("_before") + F.sum("_rank").over(within))
     # The last sum of a series is zero and never the farthest, unless all are.

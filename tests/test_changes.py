@@ -12,6 +12,7 @@ from sluice.operators import changes
 from sluice.operators.changes import running_sum, strongest_changes
 from sluice.plans import delivery, readings
 from sluice.schema import FEATURES
+from sluice.session import materialize
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -93,6 +94,30 @@ def test_rows_are_summed_in_blocks_before_any_are_put_in_order(spark, monkeypatc
     assert summed == [11, 79]  # different values, blocks of 256 rows
 
 
+def test_rows_with_common_values_are_not_brought_to_one_task(spark, monkeypatch):
+    plans = {}
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, label)
+
+    monkeypatch.setattr(changes, "materialize", noted)
+    monkeypatch.setattr(changes, "MOST_COMMON", 10)
+    monkeypatch.setattr(changes, "CERTAIN", 2.0)  # every series shows its moment
+    rnd = random.Random(3)
+    values = [rnd.choice([0.0, -0.0, rnd.random() + (i >= 250)]) for i in range(400)]
+    df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)] + [(None, 1, 0.0), (None, 2, 0.5)], "s int, i long, v double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        (got,) = strongest_changes(df, "s", ["i"], "i", "v").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    p, k = plain(values)
+    assert got["values"] == 400 and got.p_value == pytest.approx(p) and got.changed_at == k
+    assert "Inner, BuildRight" in plans["ranked-rows"] and "LeftAnti, BuildRight" in plans["ranked-rows"]
+
+
 def test_every_feature_has_a_verdict(spark, sf001):
     got = readings.find_input_change(spark, sf001).collect()
     assert sorted((r.position, r.feature) for r in got) == list(enumerate(FEATURES, 1))
